@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from catalogkit.session import scratch_path
+
 # Largest number of rows a side may have to be shipped to every executor.
 # Dimension tables, vocabularies and per-value summaries sit far below it; a
 # side above it is joined with a shuffle instead (adaptive execution splits
@@ -12,6 +14,18 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
+def materialize(df: DataFrame, job: str = "materialized") -> DataFrame:
+    """Write ``df`` as Parquet in the shared checkpoint folder and read it back.
+
+    Cuts the lineage (a lost executor recomputes from this table, not from the
+    start of the job) and stores columns compactly, which is faster than an
+    RDD checkpoint of the same rows.
+    """
+    path = scratch_path(df.sparkSession, job)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def row_count_at_most(df: DataFrame, limit: int) -> bool:
     """True when ``df`` has at most ``limit`` rows (reads at most limit + 1)."""
     return df.limit(limit + 1).count() <= limit
@@ -29,11 +43,11 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     the rows are range-partitioned and sorted by Spark, numbered inside each
     partition, and each partition's offset is the running total of the
     partition sizes before it (one small row per partition). The sorted rows
-    are checkpointed first so the numbering and the offsets come from the same
-    layout. ``order`` must be total (end it with a unique key).
+    are written once first, so the numbering and the offsets come from the
+    same rows. ``order`` must be total (end it with a unique key).
     """
     ordered = df.orderBy(*order).withColumn("_row_mid", F.monotonically_increasing_id())
-    ordered = ordered.checkpoint(eager=True)
+    ordered = ordered.transform(materialize)
     part = F.shiftright(F.col("_row_mid"), 33)
     sizes = ordered.groupBy(part.alias("_row_part")).agg(F.count(F.lit(1)).alias("_row_n"))
     offsets = sizes.select(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from catalogkit.functions import parsing
 from catalogkit.operators import cleaning, matching, profiling
-from catalogkit.operators.common import broadcast_if_small
+from catalogkit.operators.common import broadcast_if_small, materialize
 from catalogkit.operators.lookup import latest_by_key
 from catalogkit.sources.tables import FEED_SCHEMA, read_table
 
@@ -275,7 +275,7 @@ def unknown_maker_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     names = _maker_names(spark, base_dir)
     counts = (matching.spelling_counts(feed, "Company").where(~F.col("company").isin(names))
               .withColumnRenamed("company", "spelling"))
-    counts = counts.checkpoint(eager=True)
+    counts = counts.transform(materialize)
     nodes = counts.select("spelling")
     labels = matching.connected_components(nodes, matching.single_edit_links(nodes), "spelling")
     sized = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from catalogkit.operators import reports, topics
-from catalogkit.operators.common import broadcast_if_small
+from catalogkit.operators.common import broadcast_if_small, materialize
 from catalogkit.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES, holdout_flag, laptop_features
 from catalogkit.sources.tables import read_table
 
@@ -135,7 +135,7 @@ def tag_recommendation(spark: SparkSession, base_dir: str, top: int = 3, holdout
     n_train = float(max(train.count(), 1))
     train_tags = train.select("post_id", F.explode("tag_list").alias("tag")).distinct()
     tag_prior = train_tags.groupBy("tag").agg(F.count(F.lit(1)).alias("tag_n")).withColumn(
-        "prior", F.log(F.col("tag_n") / F.lit(n_train))).checkpoint(eager=True)
+        "prior", F.log(F.col("tag_n") / F.lit(n_train))).transform(materialize)
     common = [r["tag"] for r in tag_prior.orderBy(F.col("tag_n").desc(), "tag").limit(top).collect()]
     words = question_words(train)
     word_n = words.groupBy("word").agg(F.count(F.lit(1)).alias("word_n"))

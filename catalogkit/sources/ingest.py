@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catalogkit.operators.common import materialize
 from catalogkit.sources import feed_csv, fs, store
 
 
@@ -51,10 +52,10 @@ def ingest_drops(spark: SparkSession, landing: str, raw_root: str,
     for enc, paths in groups.items():
         part = feed_csv.read_drops(spark, paths, enc)
         lines = part if lines is None else lines.unionByName(part)
-    lines = lines.checkpoint(eager=True)
+    lines = lines.transform(materialize)
     good, bad = feed_csv.split_quarantine(lines)
     raw = spark.read.parquet(data_dir) if fs.exists(spark, data_dir) else None
-    fresh = feed_csv.new_lines_only(good, raw).checkpoint(eager=True)
+    fresh = feed_csv.new_lines_only(good, raw).transform(materialize)
     appended = fresh.count()
     fresh.write.mode("append").partitionBy("received_date").parquet(data_dir)
     quarantined = bad.count()

@@ -8,7 +8,7 @@ with the same id. Sinks are idempotent for such replays:
 * the raw table skips lines it already holds (by drop file and line);
 * keyed tables are versioned (``catalogkit.sources.store``) and record the
   last micro-batch id they merged, so a replayed batch is skipped;
-* alerts go to Spark's file sink, whose own log makes it exactly-once.
+* alerts and the per-key state are versioned tables merged once per batch id.
 
 ``run`` starts a query with the ``availableNow`` trigger: it processes what
 has landed and stops, which suits scheduled runs; pass a processing-time
@@ -19,14 +19,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, StructType,
-                               TimestampNTZType)
 
 from catalogkit.functions.timeconv import instant_to_ntz, ntz_to_instant
+from catalogkit.operators.common import materialize
 from catalogkit.operators.lookup import latest_by_key
 from catalogkit.sources import feed_csv, fs, store
 
@@ -69,7 +66,7 @@ def ingest_stream(spark: SparkSession, landing: str, raw_root: str, checkpoint:
     data_dir, quarantine_dir = f"{raw_root}/data", f"{raw_root}/quarantine"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.checkpoint(eager=True)
+        lines = batch.transform(materialize)
         good, bad = feed_csv.split_quarantine(lines)
         raw = spark.read.parquet(data_dir) if fs.exists(spark, data_dir) else None
         feed_csv.new_lines_only(good, raw).write.mode("append").partitionBy("received_date").parquet(data_dir)
@@ -100,7 +97,7 @@ def latest_stream(spark: SparkSession, landing: str, root: str, checkpoint: str,
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         good, _ = feed_csv.split_quarantine(batch)
-        newest = latest_by_key(good, "laptop_ID", _newest_first()).checkpoint(eager=True)
+        newest = latest_by_key(good, "laptop_ID", _newest_first()).transform(materialize)
         merge_into(spark, newest, batch_id, root, table, combine)
 
     run(feed_csv.stream_drops(spark, landing, encoding).writeStream.foreachBatch(each_batch),
@@ -139,62 +136,75 @@ def hourly_listings_stream(spark: SparkSession, landing: str, root: str, checkpo
         return current.join(batch.select(*keys), cond, "left_anti").unionByName(batch)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_into(spark, batch.checkpoint(eager=True), batch_id, root, table, combine)
+        merge_into(spark, batch.transform(materialize), batch_id, root, table, combine)
 
     run(counted.writeStream.outputMode("update").foreachBatch(each_batch), checkpoint, trigger)
 
 
 # --- price drop alerts --------------------------------------------------------
 
-ALERT_SCHEMA = StructType([
-    StructField("laptop_ID", LongType()), StructField("feed_file", StringType()),
-    StructField("feed_line", LongType()), StructField("received_at", TimestampNTZType()),
-    StructField("previous_price", DoubleType()), StructField("new_price", DoubleType()),
-])
-LAST_VERSION_SCHEMA = StructType([
-    StructField("received_at", TimestampNTZType()), StructField("feed_file", StringType()),
-    StructField("feed_line", LongType()), StructField("price", DoubleType()),
-])
+VERSION_ORDER = ["received_at", "feed_file", "feed_line"]
 
 
-def price_drops(drop_ratio: float = 0.8):
-    """State function: alert when a key's new price is at most ``drop_ratio`` of its previous one.
+def price_drop_alerts(batch: DataFrame, last: DataFrame | None, drop_ratio: float = 0.8
+                      ) -> tuple[DataFrame, DataFrame]:
+    """Alerts of one micro-batch and each key's newest version afterwards.
 
-    The state is the key's newest version seen so far. Versions are taken in
-    (received_at, feed_file, feed_line) order; a version not newer than the
-    state was already seen (a replay or a repeated line) and is skipped.
+    ``last`` holds every key's newest version before the batch (the state
+    kept between batches). The batch's versions of a key are ordered after
+    that version; versions not newer than it were seen before (a replay or a
+    repeated line) and are left out. Each remaining version is compared with
+    the one before it with ``lag`` over the key's versions, so the work stays
+    in the JVM and only keys present in the batch are read from the state.
     """
-    def step(key, frames, state: GroupState):
-        last = state.get if state.exists else None
-        rows = pd.concat(list(frames), ignore_index=True)
-        rows = rows.drop_duplicates(["feed_file", "feed_line"]).sort_values(
-            ["received_at", "feed_file", "feed_line"])
-        alerts = []
-        for r in rows.itertuples(index=False):
-            version = (r.received_at, r.feed_file, r.feed_line)
-            if last is not None and version <= (last[0], last[1], last[2]):
-                continue
-            if last is not None and r.Price_euros <= drop_ratio * last[3]:
-                alerts.append((key[0], r.feed_file, r.feed_line, r.received_at, last[3], r.Price_euros))
-            last = (r.received_at, r.feed_file, r.feed_line, float(r.Price_euros))
-        if last is not None:
-            state.update(last)
-        yield pd.DataFrame(alerts, columns=[f.name for f in ALERT_SCHEMA.fields])
-    return step
-
-
-def price_drop_stream(spark: SparkSession, landing: str, alerts_dir: str, checkpoint: str,
+    priced = (batch.where(F.col("Price_euros").isNotNull() & ~F.isnan("Price_euros"))
+              .select("laptop_ID", *VERSION_ORDER, F.col("Price_euros").alias("price"))
+              .dropDuplicates(["feed_file", "feed_line"]))
+    if last is not None:
+        seen = last.join(priced.select("laptop_ID").distinct(), "laptop_ID", "left_semi")
+        newer = (priced.join(seen.select("laptop_ID", *[F.col(c).alias(f"_seen_{c}") for c in VERSION_ORDER]),
+                             "laptop_ID", "left")
+                 .where(F.col("_seen_received_at").isNull()
+                        | (F.struct(*VERSION_ORDER) > F.struct(*[f"_seen_{c}" for c in VERSION_ORDER])))
+                 .select(*priced.columns))
+        versions = newer.withColumn("_from_state", F.lit(False)).unionByName(
+            seen.select(*priced.columns).withColumn("_from_state", F.lit(True)))
+    else:
+        versions = priced.withColumn("_from_state", F.lit(False))
+    key_order = Window.partitionBy("laptop_ID").orderBy(*VERSION_ORDER)
+    compared = versions.withColumn("previous_price", F.lag("price").over(key_order))
+    alerts = compared.where(~F.col("_from_state") & (F.col("price") <= F.lit(drop_ratio) * F.col("previous_price")))
+    alerts = alerts.select("laptop_ID", "feed_file", "feed_line", "received_at", "previous_price",
+                           F.col("price").alias("new_price"))
+    newest = latest_by_key(versions.drop("_from_state"), "laptop_ID",
+                           [F.col(c).desc() for c in VERSION_ORDER])
+    return alerts, newest
+
+
+def price_drop_stream(spark: SparkSession, landing: str, root: str, checkpoint: str,
                       drop_ratio: float = 0.8, encoding: str = "UTF-8", trigger: dict | None = None) -> None:
-    """Write an alert for every version priced at least 20% below its key's previous one.
+    """Alert for every version priced at least 20% below its key's previous one.
 
-    Per-key state lives in Spark's state store (checkpointed with the
-    query); alerts go to a Parquet file sink, which is exactly-once across
-    restarts.
+    Tables under ``root``: ``price_alerts`` (the alerts) and
+    ``price_last_version`` (each key's newest version, the state carried from
+    batch to batch). Both record the micro-batch id they merged, so a batch
+    replayed after a restart adds no alert twice.
     """
-    lines, _ = feed_csv.split_quarantine(feed_csv.stream_drops(spark, landing, encoding))
-    priced = lines.where(F.col("Price_euros").isNotNull() & ~F.isnan("Price_euros")).select(
-        "laptop_ID", "feed_file", "feed_line", "received_at", "Price_euros")
-    alerts = priced.groupBy("laptop_ID").applyInPandasWithState(
-        price_drops(drop_ratio), ALERT_SCHEMA, LAST_VERSION_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    run(alerts.writeStream.format("parquet").option("path", alerts_dir).outputMode("append"),
+    def append(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+        return batch if current is None else current.unionByName(batch)
+
+    def replace_keys(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+        if current is None:
+            return batch
+        return current.join(batch.select("laptop_ID"), "laptop_ID", "left_anti").unionByName(batch)
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        good, _ = feed_csv.split_quarantine(batch)
+        state = (store.read_table(spark, root, "price_last_version")
+                 if store.table_exists(spark, root, "price_last_version") else None)
+        alerts, newest = price_drop_alerts(good.transform(materialize), state, drop_ratio)
+        merge_into(spark, alerts.transform(materialize), batch_id, root, "price_alerts", append)
+        merge_into(spark, newest.transform(materialize), batch_id, root, "price_last_version", replace_keys)
+
+    run(feed_csv.stream_drops(spark, landing, encoding).writeStream.foreachBatch(each_batch),
         checkpoint, trigger)

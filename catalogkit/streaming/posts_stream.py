@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catalogkit.operators.common import materialize
 from catalogkit.functions.tags import tag_list
 from catalogkit.functions.timeconv import instant_to_ntz, ntz_to_instant
 from catalogkit.sources.tables import POSTS_SCHEMA
@@ -40,6 +41,6 @@ def daily_tag_counts_stream(spark: SparkSession, landing: str, root: str, checkp
         return current.join(batch.select("day", "tag"), ["day", "tag"], "left_anti").unionByName(batch)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_into(spark, batch.checkpoint(eager=True), batch_id, root, table, combine)
+        merge_into(spark, batch.transform(materialize), batch_id, root, table, combine)
 
     run(counted.writeStream.outputMode("update").foreachBatch(each_batch), checkpoint, trigger)

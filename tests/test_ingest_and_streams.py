@@ -52,7 +52,7 @@ def test_latest_and_alert_streams_survive_restart(spark):
           + line(7, "Dell", 1000, "s1/a.csv", 1, "2026-01-01T10:00:00", "2026-01-01T12:00:00")
           + line(8, "HP", 500, "s1/a.csv", 2, "2026-01-01T10:00:00", "2026-01-01T12:00:00"))
     feed_stream.latest_stream(spark, f"{landing}/*", f"{root}/tables", f"{root}/ck_latest")
-    feed_stream.price_drop_stream(spark, f"{landing}/*", f"{root}/alerts", f"{root}/ck_alerts")
+    feed_stream.price_drop_stream(spark, f"{landing}/*", f"{root}/tables", f"{root}/ck_alerts")
     # The second wave: a 20% drop for key 7, a small drop for key 8, and a
     # repeat of an old line.
     write(f"{landing}/w2/part-0.csv", HEADER
@@ -60,11 +60,11 @@ def test_latest_and_alert_streams_survive_restart(spark):
           + line(8, "HP", 450, "s1/b.csv", 2, "2026-01-02T10:00:00", "2026-01-02T12:00:00")
           + line(7, "Dell", 1000, "s1/a.csv", 1, "2026-01-01T10:00:00", "2026-01-01T12:00:00"))
     feed_stream.latest_stream(spark, f"{landing}/*", f"{root}/tables", f"{root}/ck_latest")
-    feed_stream.price_drop_stream(spark, f"{landing}/*", f"{root}/alerts", f"{root}/ck_alerts")
-    feed_stream.price_drop_stream(spark, f"{landing}/*", f"{root}/alerts", f"{root}/ck_alerts")
+    feed_stream.price_drop_stream(spark, f"{landing}/*", f"{root}/tables", f"{root}/ck_alerts")
+    feed_stream.price_drop_stream(spark, f"{landing}/*", f"{root}/tables", f"{root}/ck_alerts")
     latest = {r.laptop_ID: r.Price_euros for r in store.read_table(spark, f"{root}/tables", "feed_latest").collect()}
     assert latest == {7: 800.0, 8: 450.0}
-    alerts = [(r.laptop_ID, r.previous_price, r.new_price) for r in spark.read.parquet(f"{root}/alerts").collect()]
+    alerts = [(r.laptop_ID, r.previous_price, r.new_price) for r in store.read_table(spark, f"{root}/tables", "price_alerts").collect()]
     assert alerts == [(7, 1000.0, 800.0)]
 
 
