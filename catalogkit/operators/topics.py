@@ -8,7 +8,7 @@ from the ``<a><b>`` text of a question, each name once.
 from __future__ import annotations
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalogkit.functions.tags import tag_list
@@ -17,19 +17,30 @@ from catalogkit.operators.common import broadcast_if_small
 QUESTION, ANSWER = 1, 2
 
 
-def distinct_posts(posts: DataFrame) -> DataFrame:
-    """Posts with exact repeated rows collapsed (rows that differ all stay)."""
-    return posts.distinct()
+def row_hash(df: DataFrame) -> Column:
+    """SHA-256 of a whole row: equal rows, and only those, share it."""
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
 
 
-def questions(posts: DataFrame) -> DataFrame:
-    """Distinct question rows with their ``tag_list``."""
-    q = distinct_posts(posts.where(F.col("post_type_id") == QUESTION))
+def distinct_posts(posts: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Posts with exact repeated rows collapsed (rows that differ all stay).
+
+    Rows are compared by a hash of the whole row, so the shuffle carries only
+    the hash and the ``columns`` a job needs, not long bodies it never reads.
+    """
+    cols = columns or posts.columns
+    return posts.select(*cols, row_hash(posts).alias("_row_hash")).distinct().drop("_row_hash")
+
+
+def questions(posts: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Distinct question rows (``columns`` of them) with their ``tag_list``."""
+    cols = columns if columns is None or "tags" in columns else [*columns, "tags"]
+    q = distinct_posts(posts.where(F.col("post_type_id") == QUESTION), cols)
     return q.withColumn("tag_list", tag_list("tags"))
 
 
-def answers(posts: DataFrame) -> DataFrame:
-    return distinct_posts(posts.where(F.col("post_type_id") == ANSWER))
+def answers(posts: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    return distinct_posts(posts.where(F.col("post_type_id") == ANSWER), columns)
 
 
 def question_tags(q: DataFrame, *cols: str) -> DataFrame:

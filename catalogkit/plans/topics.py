@@ -46,18 +46,20 @@ FROM qt GROUP BY tag
 
 def topic_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Topics ranked by questions carrying them, with summed views, scores, answers."""
-    return topics.popularity(topics.questions(_posts(spark, base_dir)))
+    return topics.popularity(topics.questions(_posts(spark, base_dir),
+                                              ["view_count", "score", "answer_count"]))
 
 
 def frequent_topic_sets(spark: SparkSession, base_dir: str, min_support: float = 0.005) -> DataFrame:
     """All topic sets on at least ``min_support`` of the tagged questions."""
-    return topics.frequent_sets(topics.baskets(topics.questions(_posts(spark, base_dir))), min_support)
+    return topics.frequent_sets(topics.baskets(topics.questions(_posts(spark, base_dir), ["tags"])),
+                                min_support)
 
 
 def topic_association_rules(spark: SparkSession, base_dir: str, min_support: float = 0.005,
                             min_confidence: float = 0.2) -> DataFrame:
     """Rules 'topics A imply topic c' with support, confidence and lift."""
-    return topics.association_rules(topics.baskets(topics.questions(_posts(spark, base_dir))),
+    return topics.association_rules(topics.baskets(topics.questions(_posts(spark, base_dir), ["tags"])),
                                     min_support, min_confidence)
 
 
@@ -72,7 +74,7 @@ GROUP BY 1, 2
 
 def posts_monthly_topic_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Questions per topic per month and the topic's share of that month."""
-    return topics.month_trend(topics.questions(_posts(spark, base_dir)))
+    return topics.month_trend(topics.questions(_posts(spark, base_dir), ["created_at"]))
 
 
 UNANSWERED_TOPIC_REPORT_SQL = QUESTION_TAGS_SQL + """,
@@ -88,7 +90,8 @@ FROM qt LEFT JOIN ans ON qt.tag = ans.tag GROUP BY qt.tag
 def unanswered_topic_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per topic: questions, unanswered questions and answers present."""
     posts = _posts(spark, base_dir)
-    return topics.unanswered(topics.questions(posts), topics.answers(posts))
+    return topics.unanswered(topics.questions(posts, ["post_id", "answer_count"]),
+                             topics.answers(posts, ["parent_id"]))
 
 
 ANSWER_LATENCY_BY_TOPIC_SQL = QUESTION_TAGS_SQL + """,
@@ -103,7 +106,8 @@ FROM qt LEFT JOIN f ON f.parent_id = qt.post_id GROUP BY tag
 def answer_latency_by_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per topic: answered questions and the mean hours to the first answer."""
     posts = _posts(spark, base_dir)
-    return topics.answer_latency(topics.questions(posts), topics.answers(posts))
+    return topics.answer_latency(topics.questions(posts, ["post_id", "created_at"]),
+                                 topics.answers(posts, ["parent_id", "created_at"]))
 
 
 APPROX_TOP_TAGS_SQL = QUESTION_TAGS_SQL + """
@@ -114,7 +118,7 @@ HAVING count(*) >= 0.01 * (SELECT count(*) FROM q)
 
 def approx_top_tags(spark: SparkSession, base_dir: str, share: float = 0.01) -> DataFrame:
     """Heavy-hitter topics: those on at least ``share`` of the questions."""
-    return topics.heavy_hitters(topics.questions(_posts(spark, base_dir)), share)
+    return topics.heavy_hitters(topics.questions(_posts(spark, base_dir), ["tags"]), share)
 
 
 def read_posts(spark: SparkSession, base_dir: str) -> DataFrame:
