@@ -31,8 +31,15 @@ def row_count_at_most(df: DataFrame, limit: int) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast for ``df`` only after checking its row count."""
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, written: bool = False) -> DataFrame:
+    """Hint a broadcast for ``df`` only after checking its row count.
+
+    With ``written`` the side is first written to the shared folder, so an
+    expensive side (an aggregate over a large table) is computed once for
+    the check and the join instead of twice.
+    """
+    if written:
+        df = materialize(df, "join_side")
     return F.broadcast(df) if row_count_at_most(df, limit) else df
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from catalogkit.operators.common import broadcast_if_small
+from catalogkit.operators.common import broadcast_if_small, materialize
 
 
 def latest_by_key(df: DataFrame, key: str | list[str], order: list[Column]) -> DataFrame:
@@ -52,7 +52,7 @@ def lookup_ids(probes: DataFrame, catalog: DataFrame, probe_column: str = "reque
     """
     columns = columns or []
     side = catalog.select(F.col(key).alias("_hit_key"), *columns)
-    joined = probes.join(broadcast_if_small(side), F.col(probe_column) == F.col("_hit_key"), "left")
+    joined = probes.join(broadcast_if_small(side, written=True), F.col(probe_column) == F.col("_hit_key"), "left")
     return joined.withColumn("found", F.col("_hit_key").isNotNull()).drop("_hit_key")
 
 
@@ -67,7 +67,7 @@ def price_index(catalog: DataFrame, price: str = "Price", key: str = "Id") -> Da
 def exact_price(probes: DataFrame, index: DataFrame, amount: str = "amount") -> DataFrame:
     """The smallest key at exactly ``amount`` for each probe, NULL when none."""
     side = index.select(F.col("price").alias("_exact_price"), F.col("min_key").alias("_exact_key"))
-    return (probes.join(broadcast_if_small(side), F.col(amount) == F.col("_exact_price"), "left")
+    return (probes.join(broadcast_if_small(side, written=True), F.col(amount) == F.col("_exact_price"), "left")
             .drop("_exact_price").withColumnRenamed("_exact_key", "match_key"))
 
 
@@ -108,11 +108,10 @@ def asof_price(probes: DataFrame, index: DataFrame, amount: str, direction: str,
     See the module notes: an equi-join on a bucket of the amount, then a range
     filter; buckets are sized so an interval spans about one bucket.
     """
-    iv = _intervals(index, direction).cache()
+    iv = _intervals(index, direction).transform(materialize)
     stats = iv.agg(F.min("answer_price").alias("low"), F.max("answer_price").alias("high"),
                    F.count(F.lit(1)).alias("n")).first()
     if stats is None or stats["n"] == 0:
-        iv.unpersist()
         return (probes.withColumn(f"{prefix}_price", F.lit(None).cast("double"))
                 .withColumn(f"{prefix}_key", F.lit(None).cast("string")))
     low, high, n = float(stats["low"]), float(stats["high"]), int(stats["n"])

@@ -49,13 +49,13 @@ def price_rank(df: DataFrame, group: str = "company", price: str = "price",
         Window.unboundedPreceding, -1)
     ranks = per_price.select(
         group, price, (F.coalesce(F.sum("_at_price").over(higher), F.lit(0)) + 1).cast("int").alias(name))
-    return df.join(broadcast_if_small(ranks), [group, price])
+    return df.join(broadcast_if_small(ranks, written=True), [group, price])
 
 
 def group_top_rows(df: DataFrame, group: str, value: str) -> DataFrame:
     """Every row at its group's highest ``value`` (ties kept)."""
     tops = df.groupBy(group).agg(F.max(value).alias("_top"))
-    return (df.join(broadcast_if_small(tops), group)
+    return (df.join(broadcast_if_small(tops, written=True), group)
             .where(F.col(value) == F.col("_top")).drop("_top"))
 
 

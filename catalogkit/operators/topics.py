@@ -57,7 +57,7 @@ def rank_by_count(df: DataFrame, count: str, name: str) -> DataFrame:
     above = Window.orderBy(F.col(count).desc()).rowsBetween(Window.unboundedPreceding, -1)
     ranks = per_value.select(count, (F.coalesce(F.sum("_rows").over(above), F.lit(0)) + 1)
                              .cast("int").alias(name))
-    return df.join(broadcast_if_small(ranks), count)
+    return df.join(broadcast_if_small(ranks, written=True), count)
 
 
 def popularity(q: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def month_trend(q: DataFrame) -> DataFrame:
     per_month = dated.groupBy("month").agg(F.count(F.lit(1)).alias("_month_total"))
     per_tag = question_tags(dated, "month").groupBy("month", "tag").agg(
         F.count(F.lit(1)).alias("question_count"))
-    return (per_tag.join(broadcast_if_small(per_month), "month")
+    return (per_tag.join(broadcast_if_small(per_month, written=True), "month")
             .select("month", "tag", "question_count",
                     (F.col("question_count") / F.col("_month_total")).alias("month_share")))
 

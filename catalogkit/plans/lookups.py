@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogkit.operators import lookup
+from catalogkit.operators.common import materialize
 from catalogkit.session import scratch_path
 from catalogkit.sources.tables import INVENTORY_SCHEMA, read_table, table_path
 
@@ -22,6 +23,11 @@ def _catalog(spark: SparkSession, base_dir: str) -> DataFrame:
     return lookup.latest_catalog(read_table(spark, base_dir, "inventory"))
 
 
+def _price_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-price summary of the catalog, written once for the lookups that reuse it."""
+    return materialize(lookup.price_index(_catalog(spark, base_dir)), "price_index")
+
+
 def _probes(spark: SparkSession, base_dir: str, kind: str) -> DataFrame:
     return read_table(spark, base_dir, "price_probes").where(F.col("kind") == kind)
 
@@ -100,7 +106,7 @@ FROM price_probes p WHERE p.kind = 'promotion'
 
 def promotion_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether one item, or two items (possibly the same one twice), cost exactly the amount."""
-    index = lookup.price_index(_catalog(spark, base_dir))
+    index = _price_index(spark, base_dir)
     probes = _probes(spark, base_dir, "promotion").select("probe_id", "amount")
     return lookup.promotion_matches(probes, index).select("probe_id", "amount", "has_match")
 
@@ -119,7 +125,7 @@ FROM price_probes p WHERE p.kind = 'promotion'
 
 def promotion_pair_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Items priced exactly at the amount, and pairs of different items summing to it."""
-    index = lookup.price_index(_catalog(spark, base_dir))
+    index = _price_index(spark, base_dir)
     probes = _probes(spark, base_dir, "promotion").select("probe_id", "amount")
     return lookup.promotion_matches(probes, index).select("probe_id", "amount", "single_count",
                                                           "pair_count")
@@ -134,7 +140,7 @@ FROM price_probes p WHERE p.kind = 'exact'
 
 def exact_price_find(spark: SparkSession, base_dir: str) -> DataFrame:
     """The smallest id priced exactly at each asked amount."""
-    index = lookup.price_index(_catalog(spark, base_dir))
+    index = _price_index(spark, base_dir)
     probes = _probes(spark, base_dir, "exact").select("probe_id", "amount")
     return lookup.exact_price(probes, index).select("probe_id", "amount", F.col("match_key").alias("Id"))
 
@@ -151,7 +157,7 @@ SELECT probe_id, amount, (SELECT min(Id) FROM cat WHERE cat.Price = nxt.Price) A
 
 def first_more_expensive(spark: SparkSession, base_dir: str) -> DataFrame:
     """The cheapest item strictly dearer than each amount, smallest id on ties."""
-    index = lookup.price_index(_catalog(spark, base_dir))
+    index = _price_index(spark, base_dir)
     probes = _probes(spark, base_dir, "above").select("probe_id", "amount")
     return lookup.first_above(probes, index).select(
         "probe_id", "amount", F.col("above_key").alias("Id"), F.col("above_price").cast("bigint").alias("Price"))
@@ -174,7 +180,7 @@ FROM b
 
 def budget_range_extremes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cheapest and dearest item inside each inclusive budget range."""
-    index = lookup.price_index(_catalog(spark, base_dir))
+    index = _price_index(spark, base_dir)
     probes = _probes(spark, base_dir, "budget").select("probe_id", "min_price", "max_price")
     return lookup.range_extremes(probes, index).select(
         "probe_id", "min_price", "max_price", F.col("cheapest_key").alias("cheapest_id"),
