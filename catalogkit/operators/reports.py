@@ -36,6 +36,16 @@ def average_by_group(df: DataFrame, group: list[str] | str, value: str, name: st
     return df.groupBy(*groups).agg(F.avg(value).alias(name))
 
 
+def with_group_average(df: DataFrame, group: str, value: str, name: str) -> DataFrame:
+    """Every row with the mean of ``value`` over its group.
+
+    The same numbers as ``avg(value) OVER (PARTITION BY group)``, computed as
+    an aggregate joined back, so a large group is never held in one task.
+    """
+    means = df.groupBy(group).agg(F.avg(value).alias(name))
+    return df.join(broadcast_if_small(means, written=True), group)
+
+
 def price_rank(df: DataFrame, group: str = "company", price: str = "price",
                name: str = "price_rank") -> DataFrame:
     """``rank()`` of price, dearest first, within each group, on every row.

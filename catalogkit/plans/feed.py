@@ -365,3 +365,35 @@ def pending_changes_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return joined.select(F.coalesce(feed.laptop_ID, current.laptop_id).alias("laptop_id"),
                          change.alias("change"), feed.Price_euros.alias("feed_price"),
                          current.price.alias("current_price"))
+
+
+FEED_NULL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{f.name}' AS column_name, count(*) FILTER (WHERE {f.name} IS NULL"
+    + (f" OR isnan({f.name})" if f.dataType.simpleString() == "double" else "")
+    + ") AS missing_count FROM laptop_feed"
+    for f in FEED_SCHEMA.fields)
+
+
+def feed_null_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missing values per raw feed column (NULL, or NaN in a double column), one pass."""
+    return profiling.null_counts(_feed(spark, base_dir))
+
+
+# Columns whose repeats the cleaning report checks: the key (repeats are
+# resent versions) and the names (repeats are legitimate).
+DUPLICATE_CHECK_COLUMNS = ("laptop_ID", "Company", "Product")
+
+FEED_DUPLICATE_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) > 0 AS has_duplicates, count(*) AS repeated_values "
+    f"FROM (SELECT {c} FROM laptop_feed GROUP BY {c} HAVING count(*) > 1)"
+    for c in DUPLICATE_CHECK_COLUMNS)
+
+
+def feed_duplicate_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether the key and name columns repeat, and how many values repeat (NULL is a value)."""
+    feed = _feed(spark, base_dir)
+    parts = [profiling.duplicate_report(feed, c) for c in DUPLICATE_CHECK_COLUMNS]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

@@ -343,3 +343,18 @@ def approx_price_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 1
     q = F.percentile_approx("price", [0.5, 0.9], accuracy)
     return laptop.groupBy("type_name").agg(q.alias("_q")).select(
         "type_name", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
+
+
+LAPTOP_PRICE_VS_TYPE_AVERAGE_SQL = """
+SELECT laptop_id, type_name, price, avg(price) OVER (PARTITION BY type_name) AS avg_price_by_type,
+       price - avg(price) OVER (PARTITION BY type_name) AS price_minus_type_avg
+FROM laptop_current
+"""
+
+
+def laptop_price_vs_type_average(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every laptop with its type's average price and its distance from it."""
+    laptop = read_table(spark, base_dir, "laptop_current").select("laptop_id", "type_name", "price")
+    with_avg = reports.with_group_average(laptop, "type_name", "price", "avg_price_by_type")
+    return with_avg.select("laptop_id", "type_name", "price", "avg_price_by_type",
+                           (F.col("price") - F.col("avg_price_by_type")).alias("price_minus_type_avg"))

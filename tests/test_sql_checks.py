@@ -32,6 +32,7 @@ CASES = [
     (lookups, "first_more_expensive"), (lookups, "budget_range_extremes"),
     (topics, "topic_popularity"), (topics, "posts_monthly_topic_trend"), (topics, "unanswered_topic_report"),
     (topics, "answer_latency_by_topic"), (topics, "approx_top_tags"),
+    (feed, "feed_null_counts"), (feed, "feed_duplicate_report"), (warehouse, "laptop_price_vs_type_average"),
 ]
 
 SETS = ["sf0.01", "odd"]
