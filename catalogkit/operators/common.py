@@ -12,6 +12,9 @@ from catalogkit.session import scratch_path
 # side above it is joined with a shuffle instead (adaptive execution splits
 # skewed partitions of that shuffle).
 BROADCAST_ROW_LIMIT = 2_000_000
+# Largest estimated size of a broadcast side: text and binary columns count
+# their bytes, other columns eight bytes per value.
+BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
 
 
 def materialize(df: DataFrame, job: str = "materialized") -> DataFrame:
@@ -31,16 +34,42 @@ def row_count_at_most(df: DataFrame, limit: int) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
+def estimated_bytes(df: DataFrame) -> Column:
+    """An aggregate estimating the in-memory size of ``df``'s rows."""
+    widths = []
+    for f in df.schema.fields:
+        kind = f.dataType.typeName()
+        if kind in ("string", "binary"):
+            widths.append(F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)) + F.lit(8))
+        else:
+            widths.append(F.lit(8))
+    row = widths[0]
+    for w in widths[1:]:
+        row = row + w
+    return F.sum(row.cast("bigint"))
+
+
+def fits_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT,
+                   byte_limit: int = BROADCAST_BYTE_LIMIT) -> bool:
+    """True when ``df`` has at most ``limit`` rows and about ``byte_limit`` bytes.
+
+    Reads at most ``limit + 1`` rows; one small aggregate.
+    """
+    stats = df.limit(limit + 1).agg(F.count(F.lit(1)).alias("n"), estimated_bytes(df).alias("b")).first()
+    return stats["n"] <= limit and (stats["b"] or 0) <= byte_limit
+
+
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, written: bool = False) -> DataFrame:
-    """Hint a broadcast for ``df`` only after checking its row count.
+    """Hint a broadcast for ``df`` only after checking its rows and bytes.
 
-    With ``written`` the side is first written to the shared folder, so an
-    expensive side (an aggregate over a large table) is computed once for
-    the check and the join instead of twice.
+    A side over either bound is left to a shuffle join. With ``written`` the
+    side is first written to the shared folder, so an expensive side (an
+    aggregate over a large table) is computed once for the check and the
+    join instead of twice.
     """
     if written:
         df = materialize(df, "join_side")
-    return F.broadcast(df) if row_count_at_most(df, limit) else df
+    return F.broadcast(df) if fits_broadcast(df, limit) else df
 
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
