@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from catalogkit.operators.common import broadcast_if_small, materialize
+from catalogkit.operators.common import broadcast_if_small, materialize, with_position
 
 
 def latest_by_key(df: DataFrame, key: str | list[str], order: list[Column]) -> DataFrame:
@@ -71,19 +71,27 @@ def exact_price(probes: DataFrame, index: DataFrame, amount: str = "amount") ->
             .drop("_exact_price").withColumnRenamed("_exact_key", "match_key"))
 
 
+def _neighbours(index: DataFrame) -> DataFrame:
+    """Each distinct price with the previous and next distinct price.
+
+    The prices are numbered in order without a one-task window (see
+    ``with_position``), and the neighbours are found by equi-joins on
+    position - 1 and position + 1.
+    """
+    numbered = with_position(index.select("price", "min_key", "max_key"), [F.col("price").asc()], "_pos")
+    prev = numbered.select((F.col("_pos") + 1).alias("_pos"), F.col("price").alias("prev_price"))
+    nxt = numbered.select((F.col("_pos") - 1).alias("_pos"), F.col("price").alias("next_price"))
+    return numbered.join(prev, "_pos", "left").join(nxt, "_pos", "left").drop("_pos")
+
+
 def _intervals(index: DataFrame, direction: str) -> DataFrame:
     """Cut the line at each distinct price into intervals that know their answer.
 
     ``direction`` is ``'above'`` (answer: the next price strictly greater than
     the probe), ``'at_or_above'`` (first price >= probe) or ``'at_or_below'``
     (last price <= probe). ``lo``/``hi`` NULL stand for minus/plus infinity.
-    The window runs over the distinct prices only (one row per price).
     """
-    order = Window.orderBy("price")
-    with_prev = index.select(
-        "price", "min_key", "max_key",
-        F.lag("price").over(order).alias("prev_price"),
-        F.lead("price").over(order).alias("next_price"))
+    with_prev = _neighbours(index)
     if direction == "above":        # lo <= x < hi  -> answer is the price at hi
         iv = with_prev.select(F.col("prev_price").alias("lo"), F.col("price").alias("hi"),
                               F.col("price").alias("answer_price"), F.col("min_key").alias("answer_key"))
