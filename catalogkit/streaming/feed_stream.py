@@ -6,9 +6,10 @@ processed are not read again, and a micro-batch that was cut off is replayed
 with the same id. Sinks are idempotent for such replays:
 
 * the raw table skips lines it already holds (by drop file and line);
-* keyed tables are versioned (``catalogkit.sources.store``) and record the
-  last micro-batch id they merged, so a replayed batch is skipped;
-* alerts and the per-key state are versioned tables merged once per batch id.
+* keyed tables take each micro-batch as a delta committed once per batch id
+  and are merged on read (``catalogkit.sources.store``), so a replayed batch
+  adds nothing and a batch costs what it holds, not what the table holds;
+* alerts and the per-key state are such tables too.
 
 ``run`` starts a query with the ``availableNow`` trigger: it processes what
 has landed and stops, which suits scheduled runs; pass a processing-time
@@ -17,8 +18,6 @@ trigger for an always-on job.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,19 +41,17 @@ def run(query_builder, checkpoint: str, trigger: dict | None = None, name: str |
         raise q.exception()
 
 
-def _last_batch(spark: SparkSession, root: str, table: str) -> int:
-    info = store.commit_info(spark, root, table)
-    return int(info.get("batch_id", -1)) if info else -1
+# Keyed tables are compacted into a new base version every this many batches.
+COMPACT_EVERY = 20
 
 
-def merge_into(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, table: str,
-               combine: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
-    """Merge one micro-batch into a versioned keyed table, once per batch id."""
-    if batch_id <= _last_batch(spark, root, table):
-        return
-    current = store.read_table(spark, root, table) if store.table_exists(spark, root, table) else None
-    merged = combine(current, batch)
-    store.write_version(merged, root, table, {"operation": "stream_merge", "batch_id": batch_id})
+def upsert_batch(batch: DataFrame, batch_id: int, root: str, table: str, keys: list[str],
+                 newest_first: list | None = None, compact_every: int = COMPACT_EVERY) -> None:
+    """Add a micro-batch to a keyed table merged on read; compact now and then."""
+    spark = batch.sparkSession
+    store.append_delta(batch, root, table, batch_id)
+    if (batch_id + 1) % compact_every == 0:
+        store.compact(spark, root, table, keys, newest_first)
 
 
 # --- raw ingest ---------------------------------------------------------------
@@ -91,14 +88,10 @@ def latest_stream(spark: SparkSession, landing: str, root: str, checkpoint: str,
     the table by the same rule, so an older version arriving late never
     replaces a newer one and repeated lines change nothing.
     """
-    def combine(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        both = batch if current is None else current.unionByName(batch)
-        return latest_by_key(both, "laptop_ID", _newest_first())
-
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         good, _ = feed_csv.split_quarantine(batch)
-        newest = latest_by_key(good, "laptop_ID", _newest_first()).transform(materialize)
-        merge_into(spark, newest, batch_id, root, table, combine)
+        newest = latest_by_key(good, "laptop_ID", _newest_first())
+        upsert_batch(newest, batch_id, root, table, ["laptop_ID"], _newest_first())
 
     run(feed_csv.stream_drops(spark, landing, encoding).writeStream.foreachBatch(each_batch),
         checkpoint, trigger)
@@ -106,6 +99,11 @@ def latest_stream(spark: SparkSession, landing: str, root: str, checkpoint: str,
 
 # --- hourly listings ----------------------------------------------------------
 
+def read_latest(spark: SparkSession, root: str, table: str = "feed_latest") -> DataFrame:
+    """The newest version of every key, as of the last merged batch."""
+    return store.read_merged(spark, root, table, ["laptop_ID"], _newest_first())
+
+
 def hourly_listings_stream(spark: SparkSession, landing: str, root: str, checkpoint: str,
                            table: str = "hourly_listings", encoding: str = "UTF-8",
                            trigger: dict | None = None) -> None:
@@ -128,19 +126,17 @@ def hourly_listings_stream(spark: SparkSession, landing: str, root: str, checkpo
                        instant_to_ntz(F.col("window.end")).alias("window_end"),
                        "TypeName", "listings"))
 
-    def combine(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        if current is None:
-            return batch
-        keys = ["window_start", "TypeName"]
-        cond = (current.window_start == batch.window_start) & current.TypeName.eqNullSafe(batch.TypeName)
-        return current.join(batch.select(*keys), cond, "left_anti").unionByName(batch)
-
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_into(spark, batch.transform(materialize), batch_id, root, table, combine)
+        upsert_batch(batch, batch_id, root, table, ["window_start", "TypeName"])
 
     run(counted.writeStream.outputMode("update").foreachBatch(each_batch), checkpoint, trigger)
 
 
+def read_hourly_listings(spark: SparkSession, root: str, table: str = "hourly_listings") -> DataFrame:
+    """Hourly listing counts as of the last merged batch (a later count replaces an earlier one)."""
+    return store.read_merged(spark, root, table, ["window_start", "TypeName"])
+
+
 # --- price drop alerts --------------------------------------------------------
 
 VERSION_ORDER = ["received_at", "feed_file", "feed_line"]
@@ -187,24 +183,22 @@ def price_drop_stream(spark: SparkSession, landing: str, root: str, checkpoint:
 
     Tables under ``root``: ``price_alerts`` (the alerts) and
     ``price_last_version`` (each key's newest version, the state carried from
-    batch to batch). Both record the micro-batch id they merged, so a batch
+    batch to batch). Both take each micro-batch once by its id, so a batch
     replayed after a restart adds no alert twice.
     """
-    def append(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        return batch if current is None else current.unionByName(batch)
-
-    def replace_keys(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        if current is None:
-            return batch
-        return current.join(batch.select("laptop_ID"), "laptop_ID", "left_anti").unionByName(batch)
+    version_order = [F.col(c).desc() for c in VERSION_ORDER]
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         good, _ = feed_csv.split_quarantine(batch)
-        state = (store.read_table(spark, root, "price_last_version")
-                 if store.table_exists(spark, root, "price_last_version") else None)
+        state = store.read_merged(spark, root, "price_last_version", ["laptop_ID"], version_order)
         alerts, newest = price_drop_alerts(good.transform(materialize), state, drop_ratio)
-        merge_into(spark, alerts.transform(materialize), batch_id, root, "price_alerts", append)
-        merge_into(spark, newest.transform(materialize), batch_id, root, "price_last_version", replace_keys)
+        upsert_batch(alerts, batch_id, root, "price_alerts", ["feed_file", "feed_line"])
+        upsert_batch(newest, batch_id, root, "price_last_version", ["laptop_ID"], version_order)
 
     run(feed_csv.stream_drops(spark, landing, encoding).writeStream.foreachBatch(each_batch),
         checkpoint, trigger)
+
+
+def read_price_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Every alert written so far, one per version."""
+    return store.read_merged(spark, root, "price_alerts", ["feed_file", "feed_line"])

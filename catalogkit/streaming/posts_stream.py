@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogkit.operators.common import materialize
 from catalogkit.functions.tags import tag_list
 from catalogkit.functions.timeconv import instant_to_ntz, ntz_to_instant
 from catalogkit.sources.tables import POSTS_SCHEMA
-from catalogkit.streaming.feed_stream import merge_into, run
+from catalogkit.sources import store
+from catalogkit.streaming.feed_stream import run, upsert_batch
 
 
 def stream_posts(spark: SparkSession, landing: str) -> DataFrame:
@@ -35,12 +35,12 @@ def daily_tag_counts_stream(spark: SparkSession, landing: str, root: str, checkp
                .groupBy("w", "tag").agg(F.count(F.lit(1)).alias("questions"))
                .select(F.to_date(instant_to_ntz(F.col("w.start"))).alias("day"), "tag", "questions"))
 
-    def combine(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        if current is None:
-            return batch
-        return current.join(batch.select("day", "tag"), ["day", "tag"], "left_anti").unionByName(batch)
-
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_into(spark, batch.transform(materialize), batch_id, root, table, combine)
+        upsert_batch(batch, batch_id, root, table, ["day", "tag"])
 
     run(counted.writeStream.outputMode("update").foreachBatch(each_batch), checkpoint, trigger)
+
+
+def read_daily_tag_counts(spark: SparkSession, root: str, table: str = "daily_tag_counts") -> DataFrame:
+    """Questions per (day, tag) as of the last merged batch."""
+    return store.read_merged(spark, root, table, ["day", "tag"])

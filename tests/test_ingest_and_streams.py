@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from catalogkit.sources import ingest, store
+from catalogkit.sources import ingest
 from catalogkit.streaming import feed_stream
 
 HEADER = ("laptop_ID,Company,Product,TypeName,Inches,ScreenResolution,Cpu,Ram,Memory,Gpu,OpSys,Weight,"
@@ -62,9 +62,9 @@ def test_latest_and_alert_streams_survive_restart(spark):
     feed_stream.latest_stream(spark, f"{landing}/*", f"{root}/tables", f"{root}/ck_latest")
     feed_stream.price_drop_stream(spark, f"{landing}/*", f"{root}/tables", f"{root}/ck_alerts")
     feed_stream.price_drop_stream(spark, f"{landing}/*", f"{root}/tables", f"{root}/ck_alerts")
-    latest = {r.laptop_ID: r.Price_euros for r in store.read_table(spark, f"{root}/tables", "feed_latest").collect()}
+    latest = {r.laptop_ID: r.Price_euros for r in feed_stream.read_latest(spark, f"{root}/tables").collect()}
     assert latest == {7: 800.0, 8: 450.0}
-    alerts = [(r.laptop_ID, r.previous_price, r.new_price) for r in store.read_table(spark, f"{root}/tables", "price_alerts").collect()]
+    alerts = [(r.laptop_ID, r.previous_price, r.new_price) for r in feed_stream.read_price_alerts(spark, f"{root}/tables").collect()]
     assert alerts == [(7, 1000.0, 800.0)]
 
 
@@ -78,5 +78,5 @@ def test_hourly_listings_leave_out_late_rows(spark):
           + line(4, "Dell", 1, "s/a.csv", 4, "2026-01-05T11:05:00", "2026-01-05T12:00:00", "Gaming"))
     feed_stream.hourly_listings_stream(spark, f"{landing}/*", f"{root}/tables", f"{root}/ck")
     got = sorted((str(r.window_start), r.TypeName, r.listings)
-                 for r in store.read_table(spark, f"{root}/tables", "hourly_listings").collect())
+                 for r in feed_stream.read_hourly_listings(spark, f"{root}/tables").collect())
     assert got == [("2026-01-05 10:00:00", "Notebook", 2), ("2026-01-05 11:00:00", "Gaming", 1)]
