@@ -71,11 +71,14 @@ def write_drops(df: DataFrame, path: str, encoding: str = "UTF-8") -> None:
 def new_lines_only(batch: DataFrame, raw: DataFrame | None) -> DataFrame:
     """Lines of ``batch`` not yet in the raw table, each (file, line) once.
 
-    The raw table is partitioned by received date; joining on that date too
-    lets Spark prune the raw table to the dates present in the batch.
+    The raw table is partitioned by received date, and only the partitions of
+    the dates present in the batch are read (a short list: one entry per
+    arrival day), so the check costs what the batch spans, not the whole
+    history.
     """
     fresh = batch.dropDuplicates(FEED_KEY).withColumn("received_date", F.to_date("received_at"))
     if raw is None:
         return fresh
-    seen = raw.select(*FEED_KEY, "received_date")
+    days = [r[0] for r in fresh.select("received_date").distinct().collect()]
+    seen = raw.where(F.col("received_date").isin(days)).select(*FEED_KEY, "received_date")
     return fresh.join(seen, [*FEED_KEY, "received_date"], "left_anti")
