@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from catalogkit.functions.tags import tag_list
 from catalogkit.operators import topics
 from catalogkit.session import scratch_path
-from catalogkit.sources.tables import POSTS_SCHEMA, read_table, table_path
+from catalogkit.sources.tables import POSTS_SCHEMA, table_path
 
 # Distinct questions and their distinct tags, in DuckDB SQL.
 QUESTION_TAGS_SQL = """
@@ -119,8 +118,3 @@ HAVING count(*) >= 0.01 * (SELECT count(*) FROM q)
 def approx_top_tags(spark: SparkSession, base_dir: str, share: float = 0.01) -> DataFrame:
     """Heavy-hitter topics: those on at least ``share`` of the questions."""
     return topics.heavy_hitters(topics.questions(_posts(spark, base_dir), ["tags"]), share)
-
-
-def read_posts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The posts table with its declared schema."""
-    return read_table(spark, base_dir, "posts")
