@@ -2,8 +2,8 @@
 
 The raw table is Parquet partitioned by ``received_date``. A manifest table
 in the same folder lists every file already taken in; a run reads only the
-files missing from it, quarantines unreadable lines, appends the new lines
-and then commits the manifest. If a run dies between the append and the
+files missing from it, sets unreadable lines aside in a quarantine table
+(once per run), appends the new lines and then commits the manifest. If a run dies between the append and the
 manifest commit, the next run reads those files again but appends nothing
 twice, because lines already in the raw table are skipped by key.
 """
@@ -37,7 +37,8 @@ def ingest_drops(spark: SparkSession, landing: str, raw_root: str,
     Returns counts of files, lines appended and lines quarantined.
     """
     raw_root = raw_root.rstrip("/")
-    data_dir, quarantine_dir = f"{raw_root}/data", f"{raw_root}/quarantine"
+    data_dir = f"{raw_root}/data"
+    run_id = (store.current_version(spark, raw_root, "manifest") or 0) + 1
     taken = set()
     if store.table_exists(spark, raw_root, "manifest"):
         taken = {r[0] for r in store.read_table(spark, raw_root, "manifest").select("file").collect()}
@@ -60,7 +61,7 @@ def ingest_drops(spark: SparkSession, landing: str, raw_root: str,
     fresh.write.mode("append").partitionBy("received_date").parquet(data_dir)
     quarantined = bad.count()
     if quarantined:
-        bad.write.mode("append").parquet(quarantine_dir)
+        store.append_delta(bad, raw_root, "quarantine", run_id)
     manifest = spark.createDataFrame([(f,) for f in new_files], "file string").withColumn(
         "ingested_at", F.current_timestamp())
     if store.table_exists(spark, raw_root, "manifest"):
@@ -69,6 +70,12 @@ def ingest_drops(spark: SparkSession, landing: str, raw_root: str,
     return {"files": len(new_files), "appended": appended, "quarantined": quarantined}
 
 
+def read_quarantine(spark: SparkSession, raw_root: str) -> DataFrame | None:
+    """Every quarantined line, with the run or micro-batch that set it aside."""
+    deltas = store.committed_deltas(spark, raw_root.rstrip("/"), "quarantine")
+    return spark.read.parquet(*[p for _, p in deltas]) if deltas else None
+
+
 def read_raw(spark: SparkSession, raw_root: str) -> DataFrame:
     """The raw feed table (without its partition column)."""
     return spark.read.parquet(f"{raw_root.rstrip('/')}/data").drop("received_date")

@@ -60,7 +60,7 @@ def ingest_stream(spark: SparkSession, landing: str, raw_root: str, checkpoint:
                   encoding: str = "UTF-8", trigger: dict | None = None) -> None:
     """Append newly landed drop lines to the raw table, quarantining bad lines."""
     raw_root = raw_root.rstrip("/")
-    data_dir, quarantine_dir = f"{raw_root}/data", f"{raw_root}/quarantine"
+    data_dir = f"{raw_root}/data"
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         lines = batch.transform(materialize)
@@ -68,7 +68,7 @@ def ingest_stream(spark: SparkSession, landing: str, raw_root: str, checkpoint:
         raw = spark.read.parquet(data_dir) if fs.exists(spark, data_dir) else None
         feed_csv.new_lines_only(good, raw).write.mode("append").partitionBy("received_date").parquet(data_dir)
         if bad.limit(1).count():
-            bad.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(quarantine_dir)
+            store.append_delta(bad, raw_root, "quarantine", batch_id)
 
     run(feed_csv.stream_drops(spark, landing, encoding).writeStream.foreachBatch(each_batch),
         checkpoint, trigger)

@@ -39,6 +39,8 @@ def test_batch_ingest_once_with_quarantine_and_latin1(spark):
     assert stats == {"files": 2, "appended": 2, "quarantined": 1}
     raw = {r.laptop_ID: r.Company for r in ingest.read_raw(spark, f"{root}/raw").collect()}
     assert raw == {1: "Dell", 3: "Pérez "}
+    bad = [r.line for r in ingest.read_quarantine(spark, f"{root}/raw").collect()]
+    assert len(bad) == 1 and "not-a-number" in bad[0]
     assert ingest.ingest_drops(spark, f"{landing}/*", f"{root}/raw")["files"] == 0
     write(f"{landing}/w2/part-0.csv",
           HEADER + line(1, "Dell", 800, "s1/c.csv", 1, "2026-01-03T10:00:00", "2026-01-03T12:00:00"))
