@@ -48,3 +48,8 @@ def instant_to_ntz(c) -> Column:
     minutes = F.floor((rest % 3_600_000_000) / F.lit(60_000_000)).cast("int")
     seconds = ((rest % 60_000_000).cast("decimal(18,0)") / F.lit(1_000_000)).cast("decimal(8,6)")
     return F.make_timestamp_ntz(F.year(date), F.month(date), F.dayofmonth(date), hours, minutes, seconds)
+
+
+def ntz_diff_micros(start, end) -> Column:
+    """``end - start`` in microseconds for zone-free timestamps, with no zone involved."""
+    return ntz_micros(end) - ntz_micros(start)

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalogkit.functions.tags import tag_list
+from catalogkit.functions.timeconv import ntz_diff_micros
 from catalogkit.operators.common import broadcast_if_small
 
 QUESTION, ANSWER = 1, 2
@@ -129,7 +130,7 @@ def answer_latency(q: DataFrame, a: DataFrame) -> DataFrame:
     """Per tag: questions, answered questions and mean hours to the first answer."""
     first = a.groupBy(F.col("parent_id").alias("post_id")).agg(F.min("created_at").alias("_first"))
     timed = q.join(first, "post_id", "left").withColumn(
-        "_hours", F.expr("timestampdiff(MICROSECOND, created_at, _first)") / F.lit(3_600_000_000.0))
+        "_hours", ntz_diff_micros("created_at", "_first") / F.lit(3_600_000_000.0))
     return question_tags(timed, "_first", "_hours").groupBy("tag").agg(
         F.count(F.lit(1)).alias("questions"), F.count("_first").alias("answered"),
         F.avg("_hours").alias("mean_hours"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogkit.functions import parsing
+from catalogkit.functions.timeconv import ntz_diff_micros
 from catalogkit.operators import cleaning, matching, profiling
 from catalogkit.operators.common import broadcast_if_small, materialize
 from catalogkit.operators.lookup import latest_by_key
@@ -198,8 +199,8 @@ DAY_MICROS = 86_400_000_000
 
 
 def delay_micros() -> "F.Column":
-    """received_at - listed_at in microseconds (works on time-zone-free timestamps)."""
-    return F.expr("timestampdiff(MICROSECOND, listed_at, received_at)")
+    """received_at - listed_at in microseconds, independent of the session time zone."""
+    return ntz_diff_micros("listed_at", "received_at")
 
 
 def feed_arrival_lateness(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -209,8 +210,7 @@ def feed_arrival_lateness(spark: SparkSession, base_dir: str) -> DataFrame:
     return v.groupBy(F.to_date("received_at").alias("received_date")).agg(
         F.count_distinct("feed_file").alias("files"), F.count(F.lit(1)).alias("rows"),
         F.count_if(delay > DAY_MICROS).alias("late_rows"),
-        F.max(F.expr("timestampdiff(MICROSECOND, listed_at, received_at) div 1000000")).alias(
-            "max_delay_seconds"))
+        F.max((delay / F.lit(1_000_000)).cast("bigint")).alias("max_delay_seconds"))
 
 
 DESCRIBE_NUMERIC_COLUMNS_SQL = """

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from catalogkit.functions.timeconv import instant_to_ntz, ntz_to_instant
+from catalogkit.functions.timeconv import instant_to_ntz, ntz_diff_micros, ntz_to_instant
 from catalogkit.operators.common import materialize
 from catalogkit.operators.lookup import latest_by_key
 from catalogkit.sources import feed_csv, fs, store
@@ -116,7 +116,7 @@ def hourly_listings_stream(spark: SparkSession, landing: str, root: str, checkpo
     (window, type) into a keyed table.
     """
     lines, _ = feed_csv.split_quarantine(feed_csv.stream_drops(spark, landing, encoding))
-    on_time = lines.where(F.expr("timestampdiff(MICROSECOND, listed_at, received_at)") <= 86_400_000_000)
+    on_time = lines.where(ntz_diff_micros("listed_at", "received_at") <= 86_400_000_000)
     counted = (on_time.withColumn("_event", ntz_to_instant("listed_at"))
                .withWatermark("_event", DAY)
                .dropDuplicatesWithinWatermark(feed_csv.FEED_KEY)

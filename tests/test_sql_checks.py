@@ -48,3 +48,19 @@ def test_matches_sql(spark, data_root, table_set, module, name):
     expected = duck_for(folder).sql(getattr(module, name.upper() + "_SQL")).df()
     assert sorted(expected.columns) == sorted(actual.columns)
     assert_same_rows(actual, expected[list(actual.columns)], rel=1e-9)
+
+
+TIME_CASES = [(feed, "feed_arrival_lateness"), (topics, "answer_latency_by_topic"),
+              (topics, "posts_monthly_topic_trend"), (feed, "conflicting_versions_report")]
+
+
+@pytest.mark.parametrize("module,name", TIME_CASES, ids=[c[1] for c in TIME_CASES])
+def test_time_results_do_not_depend_on_the_session_zone(spark, data_root, module, name):
+    folder = f"{data_root}/sf0.01"
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        actual = getattr(module, name)(spark, folder).toPandas()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    expected = duck_for(folder).sql(getattr(module, name.upper() + "_SQL")).df()
+    assert_same_rows(actual, expected[list(actual.columns)], rel=1e-9)
