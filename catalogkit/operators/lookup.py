@@ -201,38 +201,30 @@ def promotion_matches(probes: DataFrame, index: DataFrame, amount: str = "amount
         np.add.at(counts, hist["price"].to_numpy(dtype=np.int64) - lo, hist["items"].to_numpy(dtype=np.int64))
     shared = probes.sparkSession.sparkContext.broadcast(counts)
 
-    def answer(batches):
+    def counts_for(a: int) -> tuple[int, int, bool]:
         c = shared.value
-        nonzero = (c > 0).astype(np.int64)
+        single = int(c[a - lo]) if lo <= a <= hi else 0
+        # p runs over prices with both p and a - p inside [lo, hi].
+        p_lo, p_hi = max(lo, a - hi), min(hi, a - lo)
+        if p_lo > p_hi:
+            return single, 0, single > 0
+        left = c[p_lo - lo:p_hi - lo + 1]
+        right = c[a - p_hi - lo:a - p_lo - lo + 1][::-1]
+        ordered = int(np.dot(left, right))
+        any_pair = bool(np.any((left > 0) & (right > 0)))
+        same_item = int(c[a // 2 - lo]) if a % 2 == 0 and lo <= a // 2 <= hi else 0
+        return single, (ordered - same_item) // 2, single > 0 or any_pair
+
+    def answer(batches):
         for pdf in batches:
             amounts = pdf[amount]
-            singles, pairs, matches = [], [], []
-            for a in amounts:
-                if a is None or pd.isna(a):
-                    singles.append(None)
-                    pairs.append(None)
-                    matches.append(None)
-                    continue
-                a = int(a)
-                single = int(c[a - lo]) if lo <= a <= hi else 0
-                # p ranges over prices with both p and a - p inside [lo, hi].
-                p_lo, p_hi = max(lo, a - hi), min(hi, a - lo)
-                if p_lo > p_hi:
-                    ordered, any_pair = 0, False
-                else:
-                    left = c[p_lo - lo:p_hi - lo + 1]
-                    right = c[a - p_hi - lo:a - p_lo - lo + 1][::-1]
-                    ordered = int(np.dot(left, right))
-                    any_pair = bool(np.dot(nonzero[p_lo - lo:p_hi - lo + 1],
-                                           nonzero[a - p_hi - lo:a - p_lo - lo + 1][::-1]) > 0)
-                same_item = int(c[a // 2 - lo]) if a % 2 == 0 and lo <= a // 2 <= hi else 0
-                singles.append(single)
-                pairs.append((ordered - same_item) // 2)
-                matches.append(single > 0 or any_pair)
+            known = amounts.dropna().astype("int64")
+            table = {a: counts_for(int(a)) for a in pd.unique(known)}
+            found = amounts.map(lambda a: table.get(int(a)) if pd.notna(a) else None)
             pdf = pdf.copy()
-            pdf["single_count"] = pd.array(singles, dtype="Int64")
-            pdf["pair_count"] = pd.array(pairs, dtype="Int64")
-            pdf["has_match"] = pd.array(matches, dtype="boolean")
+            pdf["single_count"] = pd.array([f[0] if f else None for f in found], dtype="Int64")
+            pdf["pair_count"] = pd.array([f[1] if f else None for f in found], dtype="Int64")
+            pdf["has_match"] = pd.array([f[2] if f else None for f in found], dtype="boolean")
             yield pdf
 
     return probes.mapInPandas(answer, out_schema)
