@@ -60,16 +60,17 @@ def price_regression_model(spark: SparkSession, base_dir: str, holdout: float =
 
 def laptop_type_classifier(spark: SparkSession, base_dir: str, holdout: float = 0.2,
                            seed: int = 42) -> DataFrame:
-    """Assign a laptop type from its specification (random forest).
+    """Assign a laptop type from its specification and price (random forest).
 
     Trained on the typed rows outside the held-out share; returns every
     laptop with its recorded type, the predicted type and the split.
     """
-    data = _detail(spark, base_dir).withColumn("held_out", holdout_flag("laptop_id", holdout, seed))
+    data = _detail(spark, base_dir).withColumns({
+        "held_out": holdout_flag("laptop_id", holdout, seed), "log_price": F.log1p("price")})
     label = StringIndexer(inputCol="type_name", outputCol="label", handleInvalid="skip").fit(
         data.where(~F.col("held_out")))
     pipeline = Pipeline(stages=_encoders(CATEGORICAL_FEATURES) + [
-        VectorAssembler(inputCols=NUMERIC_FEATURES + [f"{c}_oh" for c in CATEGORICAL_FEATURES],
+        VectorAssembler(inputCols=NUMERIC_FEATURES + ["log_price"] + [f"{c}_oh" for c in CATEGORICAL_FEATURES],
                         outputCol="features"),
         RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=60, maxDepth=10,
                                seed=seed)])

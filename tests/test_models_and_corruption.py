@@ -58,3 +58,7 @@ def test_segments_and_types_are_complete(spark, data_root):
     assert seg.count() == spark.read.parquet(f"{base}/laptop_current.parquet").count()
     typed = models.laptop_type_classifier(spark, base)
     assert typed.where(F.col("predicted_type").isNull()).count() == 0
+    held = typed.where("held_out")
+    accuracy = held.agg(F.avg((F.col("type_name") == F.col("predicted_type")).cast("double"))).first()[0]
+    majority = held.groupBy("type_name").count().agg(F.max("count")).first()[0] / held.count()
+    assert accuracy > majority
