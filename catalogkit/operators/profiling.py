@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
+from catalogkit.operators.common import with_position
+
 
 def _is_floating(df: DataFrame, name: str) -> bool:
     return isinstance(df.schema[name].dataType, (DoubleType, FloatType))
@@ -24,21 +26,44 @@ def missing(df: DataFrame, name: str):
     return (c.isNull() | F.isnan(c)) if _is_floating(df, name) else c.isNull()
 
 
+# Typed slots a profiled value is carried in, so values are compared in their
+# own type (no text conversion) and the shuffle carries compact values.
+_SLOTS = {
+    "string": "text", "bigint": "integral", "int": "integral", "smallint": "integral", "tinyint": "integral",
+    "double": "floating", "float": "floating", "timestamp": "instant", "timestamp_ntz": "local_time",
+    "date": "day", "boolean": "flag",
+}
+_SLOT_TYPES = {"text": "string", "integral": "bigint", "floating": "double", "instant": "timestamp",
+               "local_time": "timestamp_ntz", "day": "date", "flag": "boolean", "other": "string"}
+
+
 def column_profile(df: DataFrame) -> DataFrame:
     """One row per column: type, missing, distinct and repeated values.
 
     ``distinct_count`` counts distinct non-missing values (text compared
     exactly); ``repeated_value_count`` counts those found in two or more rows.
+    Each value travels in a slot of its own type, so numbers and times are
+    grouped as numbers and times, not as text.
     """
     names = df.columns
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     total = df.count()
-    pairs = df.select(F.explode(F.array(*[
-        F.struct(F.lit(i + 1).alias("position"),
-                 F.when(~missing(df, n), F.col(n).cast("string")).alias("value"))
-        for i, n in enumerate(names)
-    ])).alias("p")).select("p.position", "p.value").where(F.col("value").isNotNull())
-    per_value = pairs.groupBy("position", "value").agg(F.count(F.lit(1)).alias("n"))
+
+    def slotted(i: int, name: str):
+        slot = _SLOTS.get(types[name], "other")
+        value = F.col(name) if slot != "other" else F.col(name).cast("string")
+        fields = [F.lit(i + 1).alias("position")]
+        for s_name, s_type in _SLOT_TYPES.items():
+            fields.append((F.when(~missing(df, name), value) if s_name == slot
+                           else F.lit(None).cast(s_type)).alias(s_name))
+        return F.struct(*fields)
+
+    pairs = (df.select(F.explode(F.array(*[slotted(i, n) for i, n in enumerate(names)])).alias("p"))
+             .select("p.*"))
+    present = F.lit(False)
+    for s_name in _SLOT_TYPES:
+        present = present | F.col(s_name).isNotNull()
+    per_value = pairs.where(present).groupBy("position", *_SLOT_TYPES).agg(F.count(F.lit(1)).alias("n"))
     per_column = per_value.groupBy("position").agg(
         F.sum("n").alias("non_missing_count"),
         F.count(F.lit(1)).alias("distinct_count"),
@@ -87,7 +112,7 @@ def value_counts(df: DataFrame, column: str, n: int | None = None,
     counts = df.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("row_count"))
     order = [F.col("row_count").desc(), F.col("value").asc_nulls_first()]
     if n is None:
-        return counts.withColumn(position, F.row_number().over(Window.orderBy(*order)))
+        return with_position(counts, order, position)
     return (counts.orderBy(*order).limit(n)
             .withColumn(position, F.row_number().over(Window.orderBy(*order)).cast("int"))
             .select(position, "value", "row_count"))
