@@ -119,8 +119,11 @@ def unanswered(q: DataFrame, a: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("questions"),
         F.count_if(F.col("answer_count") == 0).alias("unanswered"))
     pairs = question_tags(q, "post_id").distinct()
-    answer_rows = (a.select(F.col("parent_id").alias("post_id"))
-                   .join(pairs, "post_id").groupBy("tag").agg(F.count(F.lit(1)).alias("answer_rows")))
+    # Answers are counted per question first, so a question with very many
+    # answers is one row in the join.
+    per_question = a.groupBy(F.col("parent_id").alias("post_id")).agg(F.count(F.lit(1)).alias("_answers"))
+    answer_rows = (per_question.join(pairs, "post_id").groupBy("tag")
+                   .agg(F.sum("_answers").alias("answer_rows")))
     return (per_tag.join(answer_rows, "tag", "left")
             .select("tag", "questions", "unanswered",
                     F.coalesce("answer_rows", F.lit(0)).cast("bigint").alias("answer_rows")))

@@ -149,7 +149,10 @@ def tag_recommendation(spark: SparkSession, base_dir: str, top: int = 3, holdout
                .select("word", "tag", F.log((F.col("pair_n") + F.lit(shrinkage) * F.col("_p"))
                                             / (F.col("word_n") + F.lit(shrinkage)) / F.col("_p")).alias("w"))
                .where(F.col("w") >= F.lit(math.log(min_lift))))
-    evidence = question_words(test).join(weights, "word").select("post_id", "tag", "w")
+    # Common words are on almost every question; broadcasting the (checked)
+    # weight table keeps them from piling into one task of a shuffle join.
+    evidence = (question_words(test).join(broadcast_if_small(weights, written=True), "word")
+                .select("post_id", "tag", "w"))
     defaults = test.select("post_id", F.explode(F.array(*[F.lit(t) for t in common])).alias("tag"),
                            F.lit(0.0).alias("w"))
     scores = (evidence.unionByName(defaults).groupBy("post_id", "tag").agg(F.sum("w").alias("evidence"))
