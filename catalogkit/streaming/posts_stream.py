@@ -19,7 +19,7 @@ def stream_posts(spark: SparkSession, landing: str) -> DataFrame:
 
 def daily_tag_counts_stream(spark: SparkSession, landing: str, root: str, checkpoint: str,
                             table: str = "daily_tag_counts", trigger: dict | None = None) -> None:
-    """Questions per (day, tag), merged by key into a versioned table.
+    """Questions per (day, tag), kept in a keyed table merged on read.
 
     A post extracted twice is the same row twice; rows are dropped as repeats
     by a hash of the whole row within a one-day watermark on ``created_at``,
