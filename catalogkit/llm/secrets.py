@@ -163,3 +163,13 @@ def secret_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     counts = [count(r.kind) for r in RULES]
     return found.select("doc_id", *counts, F.sha2(as_text.cast("binary"), 256).alias("base_sha256"), as_text.alias("spans"))
+
+
+def mask_documents(docs: DataFrame, text_col: str = "text", rules: tuple[SecretRule, ...] = RULES) -> DataFrame:
+    """``docs`` with every secret in its texts replaced by its kind; null texts stay null."""
+    found = (find_secrets(docs.select(F.lit(None).alias("id"), text_col), "id", text_col, rules).where(F.size("secrets") > 0)
+             .dropDuplicates(["text_key"]).select(F.struct("text_key", "secrets").alias("found_secrets_")))
+    text = F.col(text_col)
+    masked = F.when(F.col("found_secrets_").isNull(), text).otherwise(mask_secrets(text, F.col("found_secrets_.secrets")))
+    return (docs.join(found, F.md5(text.cast("binary")) == F.col("found_secrets_.text_key"), "left")
+            .select(*[masked.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns]))
