@@ -12,8 +12,9 @@ from pathlib import Path
 
 from tokenizers import Tokenizer
 
-# Pieces that one Python process remembers: about 100 MB.
-REMEMBERED = 400_000
+# New pieces after which a Python process forgets those that it hasn't met since
+# as many pieces before: up to twice as many are held, in about 250 MB.
+REMEMBERED = 450_000
 
 
 def tokenizer_text(name: str, folder: str | None = None) -> str:
@@ -33,16 +34,21 @@ class FragmentEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[bytes, bytes] = {}
+        self.earlier: dict[bytes, bytes] = {}
+        self.id_bytes = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
 
     def encode(self, fragments: list[bytes]) -> bytes:
         """The ids of all fragments in a row. Each fragment is valid UTF-8."""
-        new = list(set(fragments).difference(self.known))
-        if new:
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-                new = list(set(fragments))
+        new = set(fragments).difference(self.known)
+        if new and len(self.known) > REMEMBERED:
+            self.earlier, self.known = self.known, {}
+            new = set(fragments)
+        again = new.intersection(self.earlier)
+        self.known.update((f, self.earlier[f]) for f in again)
+        if len(again) < len(new):
+            new = list(new - again)
             encoded = self.tokenizer.encode_batch_fast([f.decode() for f in new], add_special_tokens=False)
-            self.known.update((f, b"".join(i.to_bytes(4, "little") for i in e.ids)) for f, e in zip(new, encoded))
+            self.known.update((f, b"".join(map(self.id_bytes.__getitem__, e.ids))) for f, e in zip(new, encoded))
         return b"".join(map(self.known.__getitem__, fragments))
 
 
