@@ -57,7 +57,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
               .transform(materialize, "content_hashes"))
     groups = (hashed.where("crowded").groupBy("text_sha256")
               .agg(F.max("id").alias("largest"), F.count(F.lit(1)).alias("size"))
-              .where("size > 1").withColumnRenamed("text_sha256", "group_sha256"))
+              .where("size > 1").withColumnRenamed("text_sha256", "group_sha256")
+              # Stored, so that Spark can split a join task that a large group fills.
+              .transform(materialize, "content_groups"))
     # Rows told apart early get a key of their own: as nulls they would all
     # meet in one task of the join.
     key = F.coalesce("text_sha256", F.concat(F.lit("id "), F.col("id").cast("string")), F.lit("no id"))
