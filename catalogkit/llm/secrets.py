@@ -93,7 +93,9 @@ def trigram_candidates(index: DataFrame, rules: tuple[SecretRule, ...]) -> DataF
     return (postings.join(F.broadcast(terms), "trigram")
             .groupBy("key", "kind", "clause").agg(F.countDistinct("trigram").alias("held"), F.first("needed").alias("needed"))
             .where("held = needed")
-            .groupBy("key").agg(F.collect_set("kind").alias("kinds")))
+            .groupBy("key").agg(F.collect_set("kind").alias("kinds"))
+            # Stored, so that Spark can split a join task that a frequent text fills.
+            .transform(materialize, "secret_candidates"))
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -126,7 +128,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         .otherwise(F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")) for r in indexed]))
     verified = (rows.select("key", "body").join(candidates, "key")
                 .select("key", checked.alias("checked")).where(F.size("checked") > 0)
-                .dropDuplicates(["key"]))
+                .dropDuplicates(["key"]).transform(materialize, "verified_secrets"))
     return (index.join(verified, "key", "left")
             .select(F.col("id").alias(id_col), F.col("key").alias("text_key"),
                     F.array_sort(F.concat("scanned", F.coalesce("checked", F.array()))).alias("secrets")))
