@@ -43,10 +43,10 @@ class FragmentEncoder:
         if new and len(self.known) > REMEMBERED:
             self.earlier, self.known = self.known, {}
             new = set(fragments)
-        again = new.intersection(self.earlier)
-        self.known.update((f, self.earlier[f]) for f in again)
+        again = {f: self.earlier[f] for f in new if f in self.earlier}
+        self.known.update(again)
         if len(again) < len(new):
-            new = list(new - again)
+            new = list(new.difference(again))
             encoded = self.tokenizer.encode_batch_fast([f.decode() for f in new], add_special_tokens=False)
             self.known.update((f, b"".join(map(self.id_bytes.__getitem__, e.ids))) for f, e in zip(new, encoded))
         return b"".join(map(self.known.__getitem__, fragments))
