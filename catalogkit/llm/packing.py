@@ -10,6 +10,7 @@ length.
 
 from __future__ import annotations
 
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections import defaultdict
@@ -31,6 +32,20 @@ CAPACITY = 2048
 SEPARATOR = (0).to_bytes(4, "little")
 
 
+# A full stop or comma between a letter and white space is a word of its own.
+WORD_END = re.compile(rb"([.,])(?=\s)(?<=[a-z].)")
+
+
+def split_words(text: str) -> list[bytes]:
+    """Pieces of ``text`` that the tokenizer encodes alike one by one.
+
+    It drops white space and capitals, so these can go first and leave fewer
+    different pieces. A text that may name a special token keeps its capitals.
+    """
+    whole = text.encode()
+    return WORD_END.sub(rb" \1", whole if b"<|" in whole else whole.lower()).split()
+
+
 class Run(NamedTuple):
     """``count`` pieces of ``length``, from rank ``first_rank`` on: ``each`` to a
     sequence, in sequences from ``first_sequence`` on, beginning at ``offset``."""
@@ -80,8 +95,8 @@ def best_fit_plan(counts: dict[int, int], capacity: int) -> list[Run]:
 def token_pieces(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, capacity: int) -> DataFrame:
     """Rows (id, piece, start, length, ids_crc32, task, rank): each document cut at ``capacity`` ids.
 
-    ``rank`` numbers the pieces of one length within one task. White space never
-    joins a token in this tokenizer, so words are encoded one by one.
+    ``rank`` numbers the pieces of one length within one task. Words are
+    encoded one by one, most of them from memory.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("body"))
     id_type = rows.schema["id"].dataType
@@ -95,7 +110,7 @@ def token_pieces(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, ca
         for batch in batches:
             out = []
             for i, text in enumerate(batch.column(1)):
-                ids = encode(text.as_py().encode().split()) + SEPARATOR
+                ids = encode(split_words(text.as_py())) + SEPARATOR
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     own = ids[at:at + 4 * capacity]
                     length = len(own) // 4
