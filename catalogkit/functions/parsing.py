@@ -59,8 +59,13 @@ def unit_decimal_number(c, unit: str, null_as: float | None = 0.0) -> Column:
 
 
 def format_with_unit(c, unit: str) -> Column:
-    """Append a unit to a number's text (``2.0`` -> ``'2.0kg'``); NULL stays NULL."""
-    return F.concat(_col(c).cast("string"), F.lit(unit))
+    """Append a unit to a number's text (``2.0`` -> ``'2.0kg'``); NULL stays NULL.
+
+    Very small and very large numbers are written out, not with an exponent.
+    """
+    text = _col(c).cast("string")
+    plain = F.regexp_replace(_col(c).cast("decimal(38,18)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.concat(F.when(text.contains("E"), plain).otherwise(text), F.lit(unit))
 
 
 def screen_size(c) -> Column:

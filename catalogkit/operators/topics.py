@@ -20,7 +20,10 @@ QUESTION, ANSWER = 1, 2
 
 def row_hash(df: DataFrame) -> Column:
     """SHA-256 of a whole row: equal rows, and only those, share it."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+    # By default JSON cuts times to milliseconds.
+    exact = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+    row = F.struct(*[F.col(c) for c in df.columns])
+    return F.sha2(F.to_json(row, {"timestampFormat": exact, "timestampNTZFormat": exact}), 256)
 
 
 def distinct_posts(posts: DataFrame, columns: list[str] | None = None) -> DataFrame:

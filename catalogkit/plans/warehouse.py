@@ -15,6 +15,7 @@ from catalogkit.functions.keys import TWO_POW_32, key_hash
 from catalogkit.operators import reports, star
 from catalogkit.operators.common import broadcast_if_small, first_rows_with_position, with_position
 from catalogkit.session import scratch_path
+from catalogkit.sources.csv_files import write_csv
 from catalogkit.sources.tables import read_table
 
 DETAIL_SQL = """
@@ -305,15 +306,13 @@ def sorted_catalog_export(spark: SparkSession, base_dir: str, out_dir: str | Non
     """The whole laptop table by price, dearest first, with its position, as CSV.
 
     The CSV files are written in position order (part files follow the range
-    partitions of the sort). Returns the exported rows read back.
+    partitions of the sort). Returns the exported rows.
     """
     laptop = read_table(spark, base_dir, "laptop_current")
     numbered = with_position(laptop, [F.col("price").desc(), F.col("laptop_id")], "position")
     out_dir = out_dir or scratch_path(spark, "sorted_catalog_export")
-    (numbered.orderBy("position").write.mode("errorifexists")
-     .option("header", True).option("escape", '"').csv(out_dir))
-    return (spark.read.schema(numbered.schema).option("header", True).option("escape", '"')
-            .option("mode", "FAILFAST").csv(out_dir))
+    write_csv(numbered.orderBy("position"), out_dir)
+    return numbered
 
 
 PRICE_PAGE_SQL = """

@@ -48,7 +48,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
     Clusters name a shared folder in ``spark.checkpoint.dir``; jobs write their
     intermediate and output tables under it. Only when nothing is configured
-    (a local session) is a fresh local folder created.
+    (a local session) is a fresh local folder created; on a cluster, where
+    executors would not share it, a missing setting is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
@@ -56,6 +57,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
         return current
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="catalogkit-checkpoints-")
     sc.setCheckpointDir(local)
     return local

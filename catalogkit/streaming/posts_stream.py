@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catalogkit.operators.topics import row_hash
 from catalogkit.functions.tags import tag_list
 from catalogkit.functions.timeconv import instant_to_ntz, ntz_to_instant
 from catalogkit.sources.tables import POSTS_SCHEMA
@@ -27,7 +28,7 @@ def daily_tag_counts_stream(spark: SparkSession, landing: str, root: str, checkp
     """
     posts = stream_posts(spark, landing)
     questions = posts.where(F.col("post_type_id") == 1).withColumn(
-        "_row_hash", F.sha2(F.to_json(F.struct(*[F.col(c) for c in posts.columns])), 256))
+        "_row_hash", row_hash(posts))
     counted = (questions.withColumn("_event", ntz_to_instant("created_at"))
                .withWatermark("_event", "1 day")
                .dropDuplicatesWithinWatermark(["_row_hash"])
