@@ -21,6 +21,10 @@ from catalogkit.llm.corpus import table
 from catalogkit.llm.fragments import encoder, tokenizer_text
 
 
+# Fragments that a Python process remembers, twice over: whole texts' ids need room too.
+REMEMBERED = 200_000
+
+
 def byte_of_symbol() -> dict[str, int]:
     """Byte-level vocabularies write each byte as a printable character: those
     of Latin-1 stand for themselves, the other bytes follow from U+0100 on."""
@@ -75,7 +79,7 @@ def encode_texts(docs: DataFrame, definition: str, id_col: str = "doc_id", text_
     rows = docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("body"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, cuts = encoder(definition).encode, certain_cuts(definition)
+        encode, cuts = encoder(definition, REMEMBERED).encode, certain_cuts(definition)
         for batch in batches:
             ids = [encode(split_at_cuts(t.as_py().encode(), cuts)) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=[id_col, "ids"])

@@ -28,7 +28,8 @@ def tokenizer_text(name: str, folder: str | None = None) -> str:
 class FragmentEncoder:
     """Encodes fragments one by one; ids are little-endian unsigned 32-bit bytes."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered: int = REMEMBERED):
+        self.remembered = remembered
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
@@ -40,7 +41,7 @@ class FragmentEncoder:
     def encode(self, fragments: list[bytes]) -> bytes:
         """The ids of all fragments in a row. Each fragment is valid UTF-8."""
         new = set(fragments).difference(self.known)
-        if new and len(self.known) > REMEMBERED:
+        if new and len(self.known) > self.remembered:
             self.earlier, self.known = self.known, {}
             new = set(fragments)
         again = {f: self.earlier[f] for f in new if f in self.earlier}
@@ -53,6 +54,6 @@ class FragmentEncoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(definition: str) -> FragmentEncoder:
+def encoder(definition: str, remembered: int = REMEMBERED) -> FragmentEncoder:
     """One encoder for each tokenizer and Python process."""
-    return FragmentEncoder(definition)
+    return FragmentEncoder(definition, remembered)
