@@ -23,6 +23,8 @@ from catalogkit.llm.fragments import encoder, tokenizer_text
 
 # Fragments that a Python process remembers, twice over: whole texts' ids need room too.
 REMEMBERED = 200_000
+# Texts whose ids a task holds before it hands them on.
+ROWS_AT_ONCE = 256
 
 
 def byte_of_symbol() -> dict[str, int]:
@@ -68,46 +70,55 @@ def split_at_cuts(text: bytes, cuts: np.ndarray) -> list[bytes]:
     return [text[i:j] for i, j in zip([0, *places], [*places, len(text)])]
 
 
-def encode_texts(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def decode(ids: bytes, tokens: list[bytes]) -> str:
+    """The text of little-endian unsigned 32-bit ids; bytes that are no valid
+    UTF-8 become replacement characters."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist())).decode("utf-8", "replace")
+
+
+def encode_texts(docs: DataFrame, definition: str, id_col: str = "doc_id", text_col: str = "text",
+                 decoded: bool = False) -> DataFrame:
     """Rows (id, ids), one per row of ``docs``; ids are little-endian unsigned 32-bit numbers.
 
     ``definition`` is the content of a byte-level BPE tokenizer file. The ids are
-    those of the whole text. Null texts count as empty and have no ids. Rows
-    that repeat or lack an id are encoded like any other; other columns are
-    ignored, whatever their names.
+    those of the whole text. With ``decoded``, the text that they decode to
+    follows. Null texts count as empty and have no ids. Rows that repeat or lack
+    an id are encoded like any other; other columns are ignored, whatever their
+    names.
     """
     rows = docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("body"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, cuts = encoder(definition, REMEMBERED).encode, certain_cuts(definition)
+        encode, cuts, tokens = encoder(definition, REMEMBERED).encode, certain_cuts(definition), token_bytes(definition)
         for batch in batches:
-            ids = [encode(split_at_cuts(t.as_py().encode(), cuts)) for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=[id_col, "ids"])
+            for first in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.slice(first, ROWS_AT_ONCE)
+                ids = [encode(split_at_cuts(t.as_py().encode(), cuts)) for t in part.column(1)]
+                columns = {id_col: part.column(0), "ids": pa.array(ids, pa.binary())}
+                if decoded:
+                    columns["decoded"] = pa.array([decode(i, tokens) for i in ids], pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
 
-    return rows.mapInArrow(run, f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, ids binary")
+    schema = f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, ids binary"
+    return rows.mapInArrow(run, schema + ", decoded string" * decoded)
 
 
 def decode_ids(encoded: DataFrame, definition: str, ids_col: str = "ids") -> DataFrame:
-    """``encoded`` with the column ``decoded``: the text of each row's ids.
-
-    Bytes that are no valid UTF-8 become replacement characters. Null ids have
-    a null text.
-    """
+    """``encoded``, as stored earlier, with the column ``decoded``: the text of each
+    row's ids. Null ids have a null text."""
     @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = token_bytes(definition)
         for batch in batches:
-            yield pa.array([None if not i.is_valid else b"".join(
-                map(tokens.__getitem__, np.frombuffer(i.as_buffer(), dtype="<u4").tolist())).decode("utf-8", "replace")
-                for i in batch], pa.string())
+            yield pa.array([decode(i.as_buffer(), tokens) if i.is_valid else None for i in batch], pa.string())
 
-    return encoded.withColumn("decoded", decode(F.col(ids_col)))
+    return encoded.withColumn("decoded", texts(F.col(ids_col)))
 
 
 def encoding_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token counts and digests of every document's ids and of the text they decode to."""
     definition = tokenizer_text("byte_bpe_50k.json")
-    encoded = decode_ids(encode_texts(table(spark, sf_dir, "documents"), definition), definition)
+    encoded = encode_texts(table(spark, sf_dir, "documents"), definition, decoded=True)
     return encoded.select(
         "doc_id", F.expr("octet_length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
