@@ -1,4 +1,4 @@
-"""Building blocks shared by the operators: checked broadcasts and global positions."""
+"""Building blocks shared by the operators: stored intermediate tables, joins of summaries and global positions."""
 
 from __future__ import annotations
 
@@ -7,69 +7,30 @@ from pyspark.sql import functions as F
 
 from catalogkit.session import scratch_path
 
-# Largest number of rows a side may have to be shipped to every executor.
-# Dimension tables, vocabularies and per-value summaries sit far below it; a
-# side above it is joined with a shuffle instead (adaptive execution splits
-# skewed partitions of that shuffle).
-BROADCAST_ROW_LIMIT = 2_000_000
-# Largest estimated size of a broadcast side: text and binary columns count
-# their bytes, other columns eight bytes per value.
-BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
-
 
 def materialize(df: DataFrame, job: str = "materialized") -> DataFrame:
     """Write ``df`` as Parquet in the shared checkpoint folder and read it back.
 
     Cuts the lineage (a lost executor recomputes from this table, not from the
     start of the job) and stores columns compactly, which is faster than an
-    RDD checkpoint of the same rows.
+    RDD checkpoint of the same rows. Spark knows the size of a stored table
+    while it plans, so a small one is broadcast and the other side of its join
+    is not shuffled.
     """
     path = scratch_path(df.sparkSession, job)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-def row_count_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows (reads at most limit + 1)."""
-    return df.limit(limit + 1).count() <= limit
-
-
-def estimated_bytes(df: DataFrame) -> Column:
-    """An aggregate estimating the in-memory size of ``df``'s rows."""
-    widths = []
-    for f in df.schema.fields:
-        kind = f.dataType.typeName()
-        if kind in ("string", "binary"):
-            widths.append(F.coalesce(F.octet_length(F.col(f.name)), F.lit(0)) + F.lit(8))
-        else:
-            widths.append(F.lit(8))
-    row = widths[0]
-    for w in widths[1:]:
-        row = row + w
-    return F.sum(row.cast("bigint"))
-
-
-def fits_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT,
-                   byte_limit: int = BROADCAST_BYTE_LIMIT) -> bool:
-    """True when ``df`` has at most ``limit`` rows and about ``byte_limit`` bytes.
-
-    Reads at most ``limit + 1`` rows; one small aggregate.
-    """
-    stats = df.limit(limit + 1).agg(F.count(F.lit(1)).alias("n"), estimated_bytes(df).alias("b")).first()
-    return stats["n"] <= limit and (stats["b"] or 0) <= byte_limit
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, written: bool = False) -> DataFrame:
-    """Hint a broadcast for ``df`` only after checking its rows and bytes.
+def attach_summary(df: DataFrame, summary: DataFrame, keys: list[str]) -> DataFrame:
+    """Every row of ``df`` with its group's other columns of ``summary``.
 
-    A side over either bound is left to a shuffle join. With ``written`` the
-    side is first written to the shared folder, so an expensive side (an
-    aggregate over a large table) is computed once for the check and the
-    join instead of twice.
+    ``summary`` has one row per combination of ``keys``; NULL is a group like
+    any other. It is stored first, see ``materialize``.
     """
-    if written:
-        df = materialize(df, "join_side")
-    return F.broadcast(df) if fits_broadcast(df, limit) else df
+    side = materialize(summary.withColumnsRenamed({k: f"_summary_{k}" for k in keys}), "join_side")
+    same = [F.col(k).eqNullSafe(F.col(f"_summary_{k}")) for k in keys]
+    return df.join(side, same).drop(*[f"_summary_{k}" for k in keys])
 
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:

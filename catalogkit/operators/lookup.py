@@ -8,21 +8,21 @@ far smaller than the catalog.
 "Next price above x" and "last price at or below x" are as-of lookups, which
 Spark has no join for. They are answered as interval lookups: consecutive
 distinct prices cut the number line into intervals, each interval knows its
-answer, and a probe finds its interval by an equi-join on a numeric bucket
-followed by a range filter. Every interval is copied only into the buckets it
-overlaps, so the join emits one match per probe and no probe is compared
-with every price.
+answer, and a probe finds its interval by an equi-join on a bucket followed by
+a range filter. Buckets are cut at quantiles of the distinct prices, so each
+holds about as many intervals, however uneven the prices are. An interval is
+copied only into the buckets it overlaps, so the join emits one match per probe.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from catalogkit.operators.common import broadcast_if_small, materialize, with_position
+from catalogkit.operators.common import materialize, with_position
 
 
 def latest_by_key(df: DataFrame, key: str | list[str], order: list[Column]) -> DataFrame:
@@ -47,12 +47,12 @@ def lookup_ids(probes: DataFrame, catalog: DataFrame, probe_column: str = "reque
     """Left-join each probe to the catalog row with exactly that key.
 
     Keys are compared as exact text: padded keys miss and NULL never matches.
-    The catalog side is broadcast when its size allows, so a popular key asked
-    by many probes never lands in one task.
+    The catalog side is stored first: Spark broadcasts it when it is small, and
+    otherwise splits the probes of a popular key.
     """
     columns = columns or []
     side = catalog.select(F.col(key).alias("_hit_key"), *columns)
-    joined = probes.join(broadcast_if_small(side, written=True), F.col(probe_column) == F.col("_hit_key"), "left")
+    joined = probes.join(materialize(side, "join_side"), F.col(probe_column) == F.col("_hit_key"), "left")
     return joined.withColumn("found", F.col("_hit_key").isNotNull()).drop("_hit_key")
 
 
@@ -67,7 +67,7 @@ def price_index(catalog: DataFrame, price: str = "Price", key: str = "Id") -> Da
 def exact_price(probes: DataFrame, index: DataFrame, amount: str = "amount") -> DataFrame:
     """The smallest key at exactly ``amount`` for each probe, NULL when none."""
     side = index.select(F.col("price").alias("_exact_price"), F.col("min_key").alias("_exact_key"))
-    return (probes.join(broadcast_if_small(side, written=True), F.col(amount) == F.col("_exact_price"), "left")
+    return (probes.join(materialize(side, "join_side"), F.col(amount) == F.col("_exact_price"), "left")
             .drop("_exact_price").withColumnRenamed("_exact_key", "match_key"))
 
 
@@ -109,35 +109,41 @@ def _intervals(index: DataFrame, direction: str) -> DataFrame:
     return iv
 
 
+# Buckets that the distinct prices are cut into for as-of lookups.
+PRICE_BUCKETS = 1000
+
+
+def price_cuts(intervals: DataFrame) -> list[float]:
+    """Borders of buckets that hold about as many of the intervals each."""
+    inner = intervals.approxQuantile("answer_price", [i / PRICE_BUCKETS for i in range(1, PRICE_BUCKETS)],
+                                     0.25 / PRICE_BUCKETS)
+    return [-math.inf, *sorted(set(inner) or {0.0}), math.inf]
+
+
+def in_bucket(df: DataFrame, value: Column, cuts: list[float], name: str) -> DataFrame:
+    """``df`` with the number of the bucket that ``value`` lies in; NULL has one of its own."""
+    return (Bucketizer(splits=cuts, inputCol="_bucketed", outputCol=name, handleInvalid="keep")
+            .transform(df.withColumn("_bucketed", value.cast("double")))
+            .withColumn(name, F.col(name).cast("int")).drop("_bucketed"))
+
+
 def asof_price(probes: DataFrame, index: DataFrame, amount: str, direction: str,
                prefix: str) -> DataFrame:
     """Attach ``<prefix>_price`` and ``<prefix>_key`` by an as-of price lookup.
 
-    See the module notes: an equi-join on a bucket of the amount, then a range
-    filter; buckets are sized so an interval spans about one bucket.
+    See the module notes: an equi-join on a bucket of the amount, then a range filter.
     """
     iv = _intervals(index, direction).transform(materialize)
-    stats = iv.agg(F.min("answer_price").alias("low"), F.max("answer_price").alias("high"),
-                   F.count(F.lit(1)).alias("n")).first()
-    if stats is None or stats["n"] == 0:
-        return (probes.withColumn(f"{prefix}_price", F.lit(None).cast("double"))
-                .withColumn(f"{prefix}_key", F.lit(None).cast("string")))
-    low, high, n = float(stats["low"]), float(stats["high"]), int(stats["n"])
-    width = max((high - low) / max(n, 1), 1e-9)
-
-    def bucket(x: Column) -> Column:
-        clamped = F.least(F.greatest(x.cast("double"), F.lit(low)), F.lit(high))
-        return F.floor((clamped - F.lit(low)) / F.lit(width)).cast("bigint")
-
-    lo_b = bucket(F.coalesce(F.col("lo"), F.lit(low)))
-    hi_b = bucket(F.coalesce(F.col("hi"), F.lit(high)))
-    spread = iv.select("*", F.explode(F.sequence(lo_b, hi_b)).alias("_bucket"))
+    cuts = price_cuts(iv)
+    spread = (iv.transform(in_bucket, F.coalesce("lo", F.lit(-math.inf)), cuts, "_lo_bucket")
+              .transform(in_bucket, F.coalesce("hi", F.lit(math.inf)), cuts, "_hi_bucket")
+              .withColumn("_bucket", F.explode(F.sequence("_lo_bucket", "_hi_bucket"))))
     x = F.col(amount)
     lo_ok = (F.col("lo").isNull() | F.when(F.col("lo_closed"), F.col("lo") <= x).otherwise(F.col("lo") < x))
     hi_ok = (F.col("hi").isNull() | F.when(F.col("hi_closed"), x <= F.col("hi")).otherwise(x < F.col("hi")))
-    keyed = probes.withColumn("_probe_bucket", F.when(x.isNotNull(), bucket(x)))
+    keyed = probes.transform(in_bucket, x, cuts, "_probe_bucket")
     matched = keyed.join(
-        broadcast_if_small(spread).select("_bucket", "lo", "hi", "lo_closed", "hi_closed",
+        spread.select("_bucket", "lo", "hi", "lo_closed", "hi_closed",
                       F.col("answer_price").alias(f"{prefix}_price"),
                       F.col("answer_key").alias(f"{prefix}_key")),
         (F.col("_probe_bucket") == F.col("_bucket")) & lo_ok & hi_ok, "left")
@@ -167,64 +173,43 @@ def range_extremes(probes: DataFrame, index: DataFrame, low: str = "min_price",
             .drop("_lo_price", "_lo_key", "_hi_price", "_hi_key"))
 
 
-# Largest span of whole prices (max - min + 1) whose item counts are shipped
-# to the tasks for pair sums: 20 million longs, 160 MB.
-MAX_PRICE_SPAN = 20_000_000
+# Parts that the distinct prices are dealt to when amounts are split into pairs.
+PAIR_PARTS = 256
+
+
+def pair_sums(amounts: DataFrame, index: DataFrame) -> DataFrame:
+    """Rows (_sum, _pairs): unordered pairs of different items whose prices sum to an amount.
+
+    An amount has a row, with zero pairs, also when only one item taken twice
+    reaches it. Both sides hold distinct values only. Each amount meets the
+    prices of up to its half part by part, so that no task holds them all, and
+    the rest of the amount is looked up among the prices.
+    """
+    lower = index.select(F.pmod(F.hash("price"), F.lit(PAIR_PARTS)).alias("_part"),
+                         F.col("price").alias("_low"), F.col("items").alias("_low_items"))
+    higher = index.select(F.col("price").alias("_high"), F.col("items").alias("_high_items"))
+    asked = amounts.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PAIR_PARTS - 1))))
+    halves = asked.join(lower, "_part").where(F.col("_low") * 2 <= F.col("_sum"))
+    pairs = F.when(F.col("_low") == F.col("_high"), F.expr("_low_items * (_low_items - 1) div 2")).otherwise(
+        F.col("_low_items") * F.col("_high_items"))
+    return (halves.join(higher, F.col("_sum") - F.col("_low") == F.col("_high"))
+            .groupBy("_sum").agg(F.sum(pairs).alias("_pairs")))
 
 
 def promotion_matches(probes: DataFrame, index: DataFrame, amount: str = "amount") -> DataFrame:
-    """For whole-number ``amount``s: items priced exactly at it and item pairs summing to it.
+    """Items priced exactly at each ``amount`` and item pairs summing to it.
 
     Adds ``single_count`` (items at the amount), ``pair_count`` (unordered
     pairs of two different items whose prices sum to it) and ``has_match``
     (one item, or two items where the same item may be taken twice). A NULL
     amount gives NULLs.
-
-    The per-price item counts form a dense array over the price span, whose
-    size is bounded by the span and checked before it is shipped. Each task
-    then answers its probes with vectorised sums over that array: the
-    number of ordered pairs for amount a is sum_p c[p] * c[a - p].
     """
-    stats = index.agg(F.min("price").alias("lo"), F.max("price").alias("hi")).first()
-    out_schema = StructType(probes.schema.fields + [
-        StructField("single_count", LongType()), StructField("pair_count", LongType()),
-        StructField("has_match", BooleanType())])
-    lo = int(stats["lo"]) if stats is not None and stats["lo"] is not None else 0
-    hi = int(stats["hi"]) if stats is not None and stats["hi"] is not None else -1
-    span = hi - lo + 1
-    if span > MAX_PRICE_SPAN:
-        raise ValueError(f"price span {span} exceeds {MAX_PRICE_SPAN}; bucket prices first")
-    counts = np.zeros(max(span, 0), dtype=np.int64)
-    if span > 0:
-        # One row per distinct whole price, bounded by the span check above.
-        hist = index.select(F.col("price").cast("bigint").alias("price"), "items").toPandas()
-        np.add.at(counts, hist["price"].to_numpy(dtype=np.int64) - lo, hist["items"].to_numpy(dtype=np.int64))
-    shared = probes.sparkSession.sparkContext.broadcast(counts)
-
-    def counts_for(a: int) -> tuple[int, int, bool]:
-        c = shared.value
-        single = int(c[a - lo]) if lo <= a <= hi else 0
-        # p runs over prices with both p and a - p inside [lo, hi].
-        p_lo, p_hi = max(lo, a - hi), min(hi, a - lo)
-        if p_lo > p_hi:
-            return single, 0, single > 0
-        left = c[p_lo - lo:p_hi - lo + 1]
-        right = c[a - p_hi - lo:a - p_lo - lo + 1][::-1]
-        ordered = int(np.dot(left, right))
-        any_pair = bool(np.any((left > 0) & (right > 0)))
-        same_item = int(c[a // 2 - lo]) if a % 2 == 0 and lo <= a // 2 <= hi else 0
-        return single, (ordered - same_item) // 2, single > 0 or any_pair
-
-    def answer(batches):
-        for pdf in batches:
-            amounts = pdf[amount]
-            known = amounts.dropna().astype("int64")
-            table = {a: counts_for(int(a)) for a in pd.unique(known)}
-            found = amounts.map(lambda a: table.get(int(a)) if pd.notna(a) else None)
-            pdf = pdf.copy()
-            pdf["single_count"] = pd.array([f[0] if f else None for f in found], dtype="Int64")
-            pdf["pair_count"] = pd.array([f[1] if f else None for f in found], dtype="Int64")
-            pdf["has_match"] = pd.array([f[2] if f else None for f in found], dtype="boolean")
-            yield pdf
-
-    return probes.mapInPandas(answer, out_schema)
+    amounts = probes.select(F.col(amount).alias("_sum")).where("_sum is not null").distinct()
+    single = index.select(F.col("price").alias("_sum"), F.col("items").alias("_single"))
+    found = amounts.join(single, "_sum", "left").join(pair_sums(amounts, index), "_sum", "left")
+    known = F.col(amount).isNotNull()
+    return (probes.join(materialize(found, "join_side"), F.col(amount) == F.col("_sum"), "left")
+            .withColumn("single_count", F.when(known, F.coalesce("_single", F.lit(0))))
+            .withColumn("pair_count", F.when(known, F.coalesce("_pairs", F.lit(0))))
+            .withColumn("has_match", F.when(known, F.col("_single").isNotNull() | F.col("_pairs").isNotNull()))
+            .drop("_sum", "_single", "_pairs"))

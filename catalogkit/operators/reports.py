@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from catalogkit.operators.common import broadcast_if_small, first_rows_with_position
+from catalogkit.operators.common import attach_summary, first_rows_with_position
 
 FACT_DETAIL_COLUMNS = ["laptop_id", "company", "product", "type_name", "inches", "opsys", "ram",
                        "memory", "weight_kg", "price"]
@@ -23,9 +23,9 @@ DETAIL_COLUMNS = FACT_DETAIL_COLUMNS + DIMENSION_DETAIL_COLUMNS
 
 def star_detail(laptop: DataFrame, cpu: DataFrame, gpu: DataFrame, screen: DataFrame) -> DataFrame:
     """The laptop detail: the fact inner-joined to its three dimensions on ids."""
-    cpu_side = broadcast_if_small(cpu.select("cpu_id", "cpu_brand", "cpu_model", "cpu_speed"))
-    gpu_side = broadcast_if_small(gpu.select("gpu_id", "gpu_brand", "gpu_model"))
-    screen_side = broadcast_if_small(screen.select("screen_id", "screen_size", "screen_type"))
+    cpu_side = cpu.select("cpu_id", "cpu_brand", "cpu_model", "cpu_speed")
+    gpu_side = gpu.select("gpu_id", "gpu_brand", "gpu_model")
+    screen_side = screen.select("screen_id", "screen_size", "screen_type")
     return (laptop.join(cpu_side, "cpu_id").join(gpu_side, "gpu_id").join(screen_side, "screen_id")
             .select(*DETAIL_COLUMNS))
 
@@ -43,7 +43,7 @@ def with_group_average(df: DataFrame, group: str, value: str, name: str) -> Data
     an aggregate joined back, so a large group is never held in one task.
     """
     means = df.groupBy(group).agg(F.avg(value).alias(name))
-    return df.join(broadcast_if_small(means, written=True), group)
+    return attach_summary(df, means, [group])
 
 
 def price_rank(df: DataFrame, group: str = "company", price: str = "price",
@@ -59,13 +59,13 @@ def price_rank(df: DataFrame, group: str = "company", price: str = "price",
         Window.unboundedPreceding, -1)
     ranks = per_price.select(
         group, price, (F.coalesce(F.sum("_at_price").over(higher), F.lit(0)) + 1).cast("int").alias(name))
-    return df.join(broadcast_if_small(ranks, written=True), [group, price])
+    return attach_summary(df, ranks, [group, price])
 
 
 def group_top_rows(df: DataFrame, group: str, value: str) -> DataFrame:
     """Every row at its group's highest ``value`` (ties kept)."""
     tops = df.groupBy(group).agg(F.max(value).alias("_top"))
-    return (df.join(broadcast_if_small(tops, written=True), group)
+    return (attach_summary(df, tops, [group])
             .where(F.col(value) == F.col("_top")).drop("_top"))
 
 

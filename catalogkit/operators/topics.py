@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from catalogkit.functions.tags import tag_list
 from catalogkit.functions.timeconv import ntz_diff_micros
-from catalogkit.operators.common import broadcast_if_small
+from catalogkit.operators.common import materialize
 
 QUESTION, ANSWER = 1, 2
 
@@ -61,7 +61,7 @@ def rank_by_count(df: DataFrame, count: str, name: str) -> DataFrame:
     above = Window.orderBy(F.col(count).desc()).rowsBetween(Window.unboundedPreceding, -1)
     ranks = per_value.select(count, (F.coalesce(F.sum("_rows").over(above), F.lit(0)) + 1)
                              .cast("int").alias(name))
-    return df.join(broadcast_if_small(ranks, written=True), count)
+    return df.join(materialize(ranks, "join_side"), count)
 
 
 def popularity(q: DataFrame) -> DataFrame:
@@ -111,7 +111,7 @@ def month_trend(q: DataFrame) -> DataFrame:
     per_month = dated.groupBy("month").agg(F.count(F.lit(1)).alias("_month_total"))
     per_tag = question_tags(dated, "month").groupBy("month", "tag").agg(
         F.count(F.lit(1)).alias("question_count"))
-    return (per_tag.join(broadcast_if_small(per_month, written=True), "month")
+    return (per_tag.join(materialize(per_month, "join_side"), "month")
             .select("month", "tag", "question_count",
                     (F.col("question_count") / F.col("_month_total")).alias("month_share")))
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from catalogkit.functions import parsing
 from catalogkit.functions.timeconv import ntz_diff_micros
 from catalogkit.operators import cleaning, matching, profiling
-from catalogkit.operators.common import broadcast_if_small, materialize
+from catalogkit.operators.common import materialize
 from catalogkit.operators.lookup import latest_by_key
 from catalogkit.sources.tables import FEED_SCHEMA, read_table
 
@@ -299,8 +299,7 @@ FROM v GROUP BY 1
 def feed_quality_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per shop source: rows, files, misspelled makers, missing fields, outliers."""
     v = versions(_feed(spark, base_dir))
-    vocab = broadcast_if_small(read_table(spark, base_dir, "maker_names")
-                               .select(F.col("Valid_Company").alias("_valid")).distinct())
+    vocab = read_table(spark, base_dir, "maker_names").select(F.col("Valid_Company").alias("_valid")).distinct()
     flagged = v.join(vocab, F.col("Company") == F.col("_valid"), "left")
     missing_any = F.lit(False)
     for c in ("Company", "Inches", "ScreenResolution", "Cpu", "Ram", "Gpu", "Weight", "Price_euros"):

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from catalogkit.operators import reports, topics
-from catalogkit.operators.common import broadcast_if_small, materialize
+from catalogkit.operators.common import materialize
 from catalogkit.operators.features import CATEGORICAL_FEATURES, NUMERIC_FEATURES, holdout_flag, laptop_features
 from catalogkit.sources.tables import read_table
 
@@ -96,25 +96,21 @@ def price_kmeans_segments(spark: SparkSession, base_dir: str, k: int = 6, seed:
     scored = pipeline.fit(data).transform(data)
     means = scored.groupBy("segment").agg(F.avg("price").alias("segment_mean_price"),
                                           F.count(F.lit(1)).alias("segment_size"))
-    return (scored.join(broadcast_if_small(means), "segment")
+    return (scored.join(means, "segment")
             .select("laptop_id", "company", "type_name", "price", F.col("segment").cast("int"),
                     "segment_mean_price", "segment_size"))
 
 
-# Words shorter than this carry too little to suggest a topic.
-MIN_WORD_LENGTH = 3
-
-
 def question_words(q: DataFrame) -> DataFrame:
     """Distinct lower-case words of each question's title and body (markup removed)."""
     text = F.lower(F.concat_ws(" ", F.col("title"), F.regexp_replace("body", "<[^>]*>", " ")))
     words = F.array_distinct(F.filter(F.split(text, r"[^\p{L}\p{N}+#.-]+"),
-                                      lambda w: F.length(w) >= MIN_WORD_LENGTH))
+                                      lambda w: w != ""))
     return q.select("post_id", F.explode(words).alias("word"))
 
 
 def tag_recommendation(spark: SparkSession, base_dir: str, top: int = 3, holdout: float = 0.2,
-                       min_pair_count: int = 3, shrinkage: float = 50.0, min_lift: float = 1.5,
+                       shrinkage: float = 50.0, min_lift: float = 1.5,
                        min_z: float = 3.0, seed: int = 42) -> DataFrame:
     """Suggest tags for held-out questions from their title and body.
 
@@ -141,22 +137,21 @@ def tag_recommendation(spark: SparkSession, base_dir: str, top: int = 3, holdout
     words = question_words(train)
     word_n = words.groupBy("word").agg(F.count(F.lit(1)).alias("word_n"))
     pairs = words.join(train_tags, "post_id").groupBy("word", "tag").agg(F.count(F.lit(1)).alias("pair_n"))
-    weights = (pairs.where(F.col("pair_n") >= min_pair_count)
-               .join(word_n, "word").join(broadcast_if_small(tag_prior), "tag")
+    weights = (pairs.join(word_n, "word").join(tag_prior, "tag")
                .withColumn("_p", F.col("tag_n") / F.lit(n_train))
                .where((F.col("pair_n") - F.col("word_n") * F.col("_p"))
                       >= F.lit(min_z) * F.sqrt(F.col("word_n") * F.col("_p") * (1 - F.col("_p"))))
                .select("word", "tag", F.log((F.col("pair_n") + F.lit(shrinkage) * F.col("_p"))
                                             / (F.col("word_n") + F.lit(shrinkage)) / F.col("_p")).alias("w"))
                .where(F.col("w") >= F.lit(math.log(min_lift))))
-    # Common words are on almost every question; broadcasting the (checked)
-    # weight table keeps them from piling into one task of a shuffle join.
-    evidence = (question_words(test).join(broadcast_if_small(weights, written=True), "word")
+    # Common words are on almost every question: the weights are stored, so that
+    # Spark broadcasts them if small and else splits the rows of such a word.
+    evidence = (question_words(test).join(materialize(weights, "join_side"), "word")
                 .select("post_id", "tag", "w"))
     defaults = test.select("post_id", F.explode(F.array(*[F.lit(t) for t in common])).alias("tag"),
                            F.lit(0.0).alias("w"))
     scores = (evidence.unionByName(defaults).groupBy("post_id", "tag").agg(F.sum("w").alias("evidence"))
-              .join(broadcast_if_small(tag_prior.select("tag", "prior")), "tag")
+              .join(tag_prior.select("tag", "prior"), "tag")
               .withColumn("score", F.col("evidence") + F.col("prior")))
     ranked = scores.withColumn("_rank", F.row_number().over(
         Window.partitionBy("post_id").orderBy(F.col("score").desc(), F.col("tag")))).where(F.col("_rank") <= top)

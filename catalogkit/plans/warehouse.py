@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from catalogkit.functions.keys import TWO_POW_32, key_hash
 from catalogkit.operators import reports, star
-from catalogkit.operators.common import broadcast_if_small, first_rows_with_position, with_position
+from catalogkit.operators.common import first_rows_with_position, with_position
 from catalogkit.session import scratch_path
 from catalogkit.sources.csv_files import write_csv
 from catalogkit.sources.tables import read_table
@@ -226,7 +226,7 @@ def cpu_model_price_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Laptops and average price per CPU brand and model."""
     laptop, cpu, _, _ = _warehouse(spark, base_dir)
     joined = laptop.select("cpu_id", "price").join(
-        broadcast_if_small(cpu.select("cpu_id", "cpu_brand", "cpu_model", "cpu_speed")), "cpu_id")
+        cpu.select("cpu_id", "cpu_brand", "cpu_model", "cpu_speed"), "cpu_id")
     return joined.groupBy("cpu_brand", "cpu_model").agg(
         F.count(F.lit(1)).alias("laptops"), F.avg("price").alias("avg_price"),
         F.count_distinct("cpu_speed").alias("speeds"))

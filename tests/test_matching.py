@@ -77,3 +77,10 @@ def test_components_match_brute_force(spark):
                 ra, rb = find(a), find(b)
                 parent[max(ra, rb)] = min(ra, rb)
     assert labels == {w: find(w) for w in words}
+
+
+def test_long_chains_of_single_edits_are_one_component(spark):
+    # Made-up spellings, each one character longer than the one before.
+    nodes = spark.createDataFrame([("x" * n,) for n in range(1, 131)] + [("abc",)], "spelling string")
+    labels = matching.connected_components(nodes, matching.single_edit_links(nodes))
+    assert {r.label: r["count"] for r in labels.groupBy("label").count().collect()} == {"x": 130, "abc": 1}

@@ -7,7 +7,7 @@ import random
 import pandas as pd
 import pytest
 
-from catalogkit.operators import common, matching, reports
+from catalogkit.operators import matching, reports
 from catalogkit.operators.lookup import latest_by_key
 from catalogkit.plans import feed, lookups, topics, warehouse
 from tests.conftest import duck_for
@@ -23,9 +23,7 @@ SHUFFLE_ONLY = [
 
 
 @pytest.fixture()
-def no_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(common, "BROADCAST_ROW_LIMIT", 0)
-    monkeypatch.setattr(common.broadcast_if_small, "__defaults__", (0, False))
+def no_broadcast(spark):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
@@ -58,3 +56,11 @@ def test_hot_key_results(spark):
                                   "laptop_ID long, Company string")
     fixed = matching.correct_names(names, ["Norvell", "Altura"]).groupBy("Company").count().collect()
     assert {r.Company: r["count"] for r in fixed} == {"Norvell": 3000}
+
+
+def test_rows_without_a_group_are_kept(spark):
+    df = spark.createDataFrame([("A", 1.0), (None, 3.0), (None, 5.0)], "company string, price double")
+    averages = reports.with_group_average(df, "company", "price", "mean").collect()
+    assert sorted((r.price, r["mean"]) for r in averages) == [(1.0, 1.0), (3.0, 4.0), (5.0, 4.0)]
+    assert sorted((r.price, r.price_rank) for r in reports.price_rank(df).collect()) == [(1.0, 1), (3.0, 2), (5.0, 1)]
+    assert sorted(r.price for r in reports.group_top_rows(df, "company", "price").collect()) == [1.0, 5.0]
