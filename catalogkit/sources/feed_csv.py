@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from catalogkit.sources.tables import FEED_SCHEMA
 
@@ -52,11 +52,20 @@ def stream_drops(spark: SparkSession, landing: str, encoding: str = "UTF-8",
     return reader.csv(landing)
 
 
-def split_quarantine(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Readable lines (declared columns only) and unreadable ones (raw text)."""
-    good = lines.where(F.col(CORRUPT_COLUMN).isNull()).drop(CORRUPT_COLUMN)
+def read_raw_table(spark: SparkSession, path: str) -> DataFrame:
+    """The raw table, with its declared schema: it may hold no line yet."""
+    return spark.read.schema(StructType(FEED_SCHEMA.fields + [StructField("received_date", DateType())])).parquet(path)
+
+
+def split_quarantine(lines: DataFrame, origin: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Readable lines (declared columns only) and unreadable ones (raw text).
+
+    ``origin`` names further columns of ``lines`` that only the unreadable ones keep.
+    """
+    origin = origin or []
+    good = lines.where(F.col(CORRUPT_COLUMN).isNull()).drop(CORRUPT_COLUMN, *origin)
     bad = lines.where(F.col(CORRUPT_COLUMN).isNotNull()).select(
-        F.col(CORRUPT_COLUMN).alias("line"), F.current_timestamp().alias("quarantined_at"))
+        F.col(CORRUPT_COLUMN).alias("line"), F.current_timestamp().alias("quarantined_at"), *origin)
     return good, bad
 
 

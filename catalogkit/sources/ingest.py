@@ -2,10 +2,11 @@
 
 The raw table is Parquet partitioned by ``received_date``. A manifest table
 in the same folder lists every file already taken in; a run reads only the
-files missing from it, sets unreadable lines aside in a quarantine table
-(once per run), appends the new lines and then commits the manifest. If a run dies between the append and the
-manifest commit, the next run reads those files again but appends nothing
-twice, because lines already in the raw table are skipped by key.
+files missing from it, appends the new lines, sets unreadable lines aside in a
+quarantine table and then commits the manifest. If a run dies before the
+manifest commit, the next run reads those files again but stores nothing twice:
+lines already in the raw table are skipped by key, and unreadable lines by
+their file, since those of a file are set aside all at once.
 """
 
 from __future__ import annotations
@@ -38,7 +39,6 @@ def ingest_drops(spark: SparkSession, landing: str, raw_root: str,
     """
     raw_root = raw_root.rstrip("/")
     data_dir = f"{raw_root}/data"
-    run_id = (store.current_version(spark, raw_root, "manifest") or 0) + 1
     taken = set()
     if store.table_exists(spark, raw_root, "manifest"):
         taken = {r[0] for r in store.read_table(spark, raw_root, "manifest").select("file").collect()}
@@ -51,17 +51,20 @@ def ingest_drops(spark: SparkSession, landing: str, raw_root: str,
         groups.setdefault(enc, []).append(f)
     lines = None
     for enc, paths in groups.items():
-        part = feed_csv.read_drops(spark, paths, enc)
+        part = feed_csv.read_drops(spark, paths, enc).withColumn("file", F.col("_metadata.file_path"))
         lines = part if lines is None else lines.unionByName(part)
     lines = lines.transform(materialize)
-    good, bad = feed_csv.split_quarantine(lines)
-    raw = spark.read.parquet(data_dir) if fs.exists(spark, data_dir) else None
+    good, bad = feed_csv.split_quarantine(lines, ["file"])
+    earlier = read_quarantine(spark, raw_root)
+    if earlier is not None:
+        bad = bad.join(earlier.select("file").distinct(), "file", "left_anti")
+    raw = feed_csv.read_raw_table(spark, data_dir) if fs.exists(spark, data_dir) else None
     fresh = feed_csv.new_lines_only(good, raw).transform(materialize)
     appended = fresh.count()
     fresh.write.mode("append").partitionBy("received_date").parquet(data_dir)
     quarantined = bad.count()
     if quarantined:
-        store.append_delta(bad, raw_root, "quarantine", run_id)
+        store.append_delta(bad, raw_root, "quarantine", store.last_batch(spark, raw_root, "quarantine") + 1)
     manifest = spark.createDataFrame([(f,) for f in new_files], "file string").withColumn(
         "ingested_at", F.current_timestamp())
     if store.table_exists(spark, raw_root, "manifest"):
@@ -78,4 +81,4 @@ def read_quarantine(spark: SparkSession, raw_root: str) -> DataFrame | None:
 
 def read_raw(spark: SparkSession, raw_root: str) -> DataFrame:
     """The raw feed table (without its partition column)."""
-    return spark.read.parquet(f"{raw_root.rstrip('/')}/data").drop("received_date")
+    return feed_csv.read_raw_table(spark, f"{raw_root.rstrip('/')}/data").drop("received_date")

@@ -65,7 +65,7 @@ def ingest_stream(spark: SparkSession, landing: str, raw_root: str, checkpoint:
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         lines = batch.transform(materialize)
         good, bad = feed_csv.split_quarantine(lines)
-        raw = spark.read.parquet(data_dir) if fs.exists(spark, data_dir) else None
+        raw = feed_csv.read_raw_table(spark, data_dir) if fs.exists(spark, data_dir) else None
         feed_csv.new_lines_only(good, raw).write.mode("append").partitionBy("received_date").parquet(data_dir)
         if bad.limit(1).count():
             store.append_delta(bad, raw_root, "quarantine", batch_id)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from catalogkit.sources import ingest
 from catalogkit.streaming import feed_stream
 
@@ -47,6 +49,23 @@ def test_batch_ingest_once_with_quarantine_and_latin1(spark):
     assert ingest.ingest_drops(spark, f"{landing}/*", f"{root}/raw")["appended"] == 1
 
 
+def test_killed_ingest_neither_loses_nor_repeats_lines(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="killed-test-")
+    landing, raw = f"{root}/landing", f"{root}/raw"
+    # Made-up drops; the first one has no readable line.
+    bad = "{0},Dell,X,Notebook,not-a-number,1x1,c,8GB,m,g,o,2kg,5,s1/{0}.csv,1,2026-01-01T10:00:00,2026-01-01T12:00:00\n"
+    write(f"{landing}/w1/part-0.csv", HEADER + bad.format(1))
+    with monkeypatch.context() as broken:
+        broken.setattr(ingest.store, "write_version", lambda *a, **k: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            ingest.ingest_drops(spark, f"{landing}/*", raw)
+    write(f"{landing}/w2/part-0.csv", HEADER + bad.format(2)
+          + line(3, "Dell", 900, "s1/2.csv", 2, "2026-01-01T10:00:00", "2026-01-01T12:00:00"))
+    ingest.ingest_drops(spark, f"{landing}/*", raw)
+    assert sorted(r.line[0] for r in ingest.read_quarantine(spark, raw).collect()) == ["1", "2"]
+    assert [r.laptop_ID for r in ingest.read_raw(spark, raw).collect()] == [3]
+
+
 def test_latest_and_alert_streams_survive_restart(spark):
     root = tempfile.mkdtemp(prefix="stream-test-")
     landing = f"{root}/landing"
