@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from catalogkit.operators import lookup
 from catalogkit.operators.common import materialize
 from catalogkit.session import scratch_path
+from catalogkit.sources.csv_files import read_inventory_csv
 from catalogkit.sources.tables import INVENTORY_SCHEMA, read_table, table_path
 
 LATEST_CATALOG_SQL = """
@@ -69,6 +70,25 @@ def id_lookup_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select("probe_id", "batch_id", "requested_id", "found", "Company", "Product", "Price")
 
 
+CSV_CATALOG_LOOKUP_SQL = f"""
+WITH cat AS ({LATEST_CATALOG_SQL})
+SELECT p.probe_id, p.requested_id, c.Id IS NOT NULL AS found, c.* EXCLUDE (Id, line_no)
+FROM id_probes p LEFT JOIN cat c ON p.requested_id = c.Id
+"""
+
+
+def csv_catalog_lookup(spark: SparkSession, csv_path: str, probes: DataFrame) -> DataFrame:
+    """One answer per id probe from the catalog's CSV files: the whole row, NULL on a miss.
+
+    The files are read with their declared schema; a price that is no whole
+    number fails the job. A later line of the same id wins.
+    """
+    catalog = lookup.latest_catalog(read_inventory_csv(spark, csv_path))
+    columns = [c for c in INVENTORY_SCHEMA.names if c not in ("Id", "line_no")]
+    found = lookup.lookup_ids(probes.select("probe_id", "requested_id"), catalog, columns=columns)
+    return found.select("probe_id", "requested_id", "found", *columns)
+
+
 PROBE_BATCH_HIT_RATES_SQL = """
 WITH ids AS (SELECT DISTINCT Id FROM inventory),
 hits AS (

@@ -6,8 +6,12 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from catalogkit.operators import lookup
+from catalogkit.plans import lookups
+from catalogkit.sources import csv_files
+from catalogkit.sources.tables import INVENTORY_SCHEMA
 
 # A made-up catalog: ids with repeated prices, and one id sent twice (the
 # later line wins).
@@ -88,3 +92,39 @@ def test_asof_matches_brute_force(spark, seed):
     for i, a in enumerate(amounts):
         dearer = sorted((p, k) for k, p in latest.items() if p > a)
         assert got[i] == ((dearer[0][1], dearer[0][0]) if dearer else (None, None))
+
+
+def test_uneven_prices_fill_buckets_evenly(spark):
+    # Made-up prices: 5,000 ordinary ones and one item at a billion.
+    rows = [(f"{i:05d}", 100 + i, i) for i in range(5000)] + [("99999", 1_000_000_000, 5000)]
+    idx = lookup.price_index(catalog(spark, rows))
+    intervals = lookup._intervals(idx, "above")
+    cuts = lookup.price_cuts(intervals)
+    fullest = (lookup.in_bucket(intervals, F.col("answer_price"), cuts, "bucket")
+               .groupBy("bucket").count().agg(F.max("count")).first()[0])
+    assert fullest <= 50
+    amounts = [0, 99, 100, 2500, 5098, 5099, 999_999_999, 1_000_000_000]
+    above = {r.amount: r.above_price for r in lookup.first_above(probes(spark, amounts), idx).collect()}
+    assert above == {0: 100, 99: 100, 100: 101, 2500: 2501, 5098: 5099, 5099: 1_000_000_000,
+                     999_999_999: 1_000_000_000, 1_000_000_000: None}
+
+
+def test_pair_sums_over_a_wide_price_range(spark):
+    rows = [("1", 5, 1), ("2", 3_000_000_000, 2), ("3", 5, 3), ("4", 7, 4)]
+    got = {r.amount: (r.single_count, r.pair_count, r.has_match) for r in lookup.promotion_matches(
+        probes(spark, [3_000_000_005, 10, 14, 7, 1]), lookup.price_index(catalog(spark, rows))).collect()}
+    assert got == {3_000_000_005: (0, 2, True), 10: (0, 1, True), 14: (0, 0, True), 7: (1, 0, True), 1: (0, 0, False)}
+
+
+def test_lookups_in_a_csv_catalog(spark, tmp_path):
+    # Made-up products whose text a careless CSV file would change.
+    texts = [" outer spaces ", 'a "quoted" word', "two\nlines", "comma, accent é", "", None]
+    rows = [(str(i), t, 10 * i, i) for i, t in enumerate(texts)] + [("0", "later line", 7, 99)]
+    sent = spark.createDataFrame(rows, "Id string, Product string, Price long, line_no long")
+    full = sent.select(*[F.col(c) if c in sent.columns else F.lit("x").alias(c) for c in INVENTORY_SCHEMA.names])
+    csv_files.write_csv(full.orderBy("line_no"), f"{tmp_path}/catalog")
+    asked = spark.createDataFrame([(i, str(i)) for i in range(6)] + [(6, " 1"), (7, None)], "probe_id long, requested_id string")
+    got = {r.probe_id: (r.found, r.Product, r.Price) for r in lookups.csv_catalog_lookup(
+        spark, f"{tmp_path}/catalog", asked).collect()}
+    assert got == {0: (True, "later line", 7), **{i: (True, texts[i], 10 * i) for i in range(1, 6)},
+                   6: (False, None, None), 7: (False, None, None)}
