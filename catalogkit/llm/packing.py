@@ -40,10 +40,11 @@ def split_words(text: str) -> list[bytes]:
     """Pieces of ``text`` that the tokenizer encodes alike one by one.
 
     It drops white space and capitals, so these can go first and leave fewer
-    different pieces. A text that may name a special token keeps its capitals.
+    different pieces. A text that may name a special token keeps its capitals,
+    and so does one with combining marks: some join small letters only.
     """
     whole = text.encode()
-    return WORD_END.sub(rb" \1", whole if b"<|" in whole else whole.lower()).split()
+    return WORD_END.sub(rb" \1", whole if b"<|" in whole or b"\xcc" in whole else whole.lower()).split()
 
 
 class Run(NamedTuple):

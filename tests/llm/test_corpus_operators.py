@@ -11,11 +11,12 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from catalogkit.llm import byte_pairs, cover_tree, exact_dedup, packing, quality, secrets, simhash, token_files, tool_calls, toxicity
 from catalogkit.llm.fragments import encoder, tokenizer_text
 from catalogkit.llm.labelled import labelled_sample
 
-ODD_PIECES = ["a", "Q", "'", "'s", "'re", " ", "  ", "\n", "\t", "7", "é", "中", "$", "%", "<|endoftext|>", "<|", "word.", "word,", "...", "\x0b", "́", "İ", "\U0001f642"]
+ODD_PIECES = ["a", "Q", "'", "'s", "'re", " ", "  ", "\n", "\t", "7", "é", "中", "$", "%", "<|endoftext|>", "<|", "word.", "word,", "...", "\x0b", "́", "J", "̌", "İ", "\U0001f642"]
 SCHEMA = "doc_id long, text string, id string, body string, count int"
 
 
@@ -158,3 +159,26 @@ def test_empty_tables(spark):
     words = tokenizer_text("word_bpe_49k.json")
     for result in (exact_dedup.exact_duplicates(docs), simhash.near_duplicates(docs), secrets.find_secrets(docs), packing.pack_documents(docs, words)):
         assert result.count() == 0
+
+
+def test_pipeline_on_odd_rows(spark, tmp_path):
+    # Invented texts; the fourth one holds an invented password, the last an invented insult.
+    story = "the old harbour town sleeps while slow boats carry salt and timber past the quiet lighthouse every single night "
+    texts = [None, "", story * 30, (story * 30).upper(), "my password=abcdefghijkl is here", story * 30 + "indeed", "you blorgish fool", "x" * 200_000]
+    rows = [(i, t, None, None, None if t is None else len(t)) for i, t in enumerate(texts)]
+    labelled = [(100 + i, f"{w} people {'blorgish' if i % 3 == 0 else 'pleasant'} {i}", None, None, 1) for i, w in enumerate(["some", "many", "few"] * 100)]
+    schema = "doc_id long, text string, lang string, source string, n_chars int"
+    docs = spark.createDataFrame(rows + labelled, schema)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(r[0], None, int("blorgish" in r[1])) for r in labelled], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = docs
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, kept, str(tmp_path))
+        assert kept.columns == docs.columns, name
+    found = {r["doc_id"]: r for r in kept.where("doc_id < 100").collect()}
+    # Null and empty texts are copies of each other, as are the stories but for letter case and one word.
+    assert sorted(found) == [1, 3, 4, 7]
+    assert found[4]["text"] == "my <assign> is here" and found[4]["n_chars"] == 19
+    assert not kept.where("text like '%blorgish%'").count()
+    packed = corpus_pipeline.pack(spark, kept, str(tmp_path))
+    assert packed.select("doc_id").distinct().count() == kept.count()
