@@ -22,6 +22,8 @@ from catalogkit.operators.common import materialize
 TOP = 20
 BLOCK_ROWS = 8_192
 LEAF_ROWS = 64
+# Queries whose products with a leaf's vectors are held at once.
+QUERIES_AT_ONCE = 1_024
 
 
 class Node(NamedTuple):
@@ -39,8 +41,8 @@ def cover_tree(vectors: np.ndarray) -> tuple[Node, np.ndarray]:
     """A tree over the rows and their order in it.
 
     Each node's children cover its rows with balls of at most half its radius
-    and stand more than that apart. Where such balls hold few rows each, as in
-    high dimensions, a node stays a leaf: single rows would save no work.
+    and stand more than that apart. Where such balls would hold fewer rows than a
+    leaf on average, as in high dimensions, a node stays a leaf.
     """
     order: list[int] = []
 
@@ -49,7 +51,7 @@ def cover_tree(vectors: np.ndarray) -> tuple[Node, np.ndarray]:
         radius, low, below = float(distance.max()), len(order), ()
         if len(rows) > LEAF_ROWS and radius > 0:
             owner, nearest, centres = np.zeros(len(rows), dtype=int), distance, [centre]
-            while nearest.max() > radius / 2 and len(centres) <= len(rows) // 8:
+            while nearest.max() > radius / 2 and len(centres) <= len(rows) // LEAF_ROWS:
                 centres.append(vectors[rows[nearest.argmax()]])
                 distance = np.linalg.norm(vectors[rows] - centres[-1], axis=1)
                 owner = np.where(distance < nearest, len(centres) - 1, owner)
@@ -79,20 +81,29 @@ def top_products(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray
     def bound(q: Node, v: Node) -> float:
         return (float(q.centre @ v.centre) + q.size * v.radius + v.size * q.radius + q.radius * v.radius) * (1 + 1e-9) + 1e-6
 
+    def keep_best(own: slice, other: slice) -> None:
+        products = queries[own] @ vectors[other].T if exact else whole[0][own] @ whole[1][other].T
+        products = np.where(query_ids[own, None] == ids[other], -np.inf, products)
+        least = scores[own, -1]
+        if products.shape[1] > top:
+            least = np.maximum(least, np.partition(products, -top, axis=1)[:, -top])
+        query, column = np.nonzero(products >= least[:, None])
+        if len(query):
+            of = np.append(np.repeat(np.arange(len(products)), top), query)
+            s = np.append(scores[own], products[query, column])
+            n = np.append(found[own], ids[other][column])
+            order = np.lexsort((n, -s, of))
+            best = order[np.searchsorted(of[order], np.arange(len(products)))[:, None] + np.arange(top)]
+            scores[own], found[own] = s[best], n[best]
+
     todo = [(bound(query_root, root), query_root, root)]
     while todo:
         most, q, v = todo.pop()
         if most < scores[q.low:q.high, -1].min():
             continue
         if not q.below and not v.below:
-            products = queries[q.low:q.high] @ vectors[v.low:v.high].T if exact else whole[0][q.low:q.high] @ whole[1][v.low:v.high].T
-            products = np.where(query_ids[q.low:q.high, None] == ids[v.low:v.high], -np.inf, products)
-            for i in np.flatnonzero(products.max(1) >= scores[q.low:q.high, -1]) + q.low:
-                better = np.flatnonzero(products[i - q.low] >= scores[i, -1])
-                s = np.append(scores[i], products[i - q.low, better])
-                n = np.append(found[i], ids[v.low + better])
-                best = np.lexsort((n, -s))[:top]
-                scores[i], found[i] = s[best], n[best]
+            for low in range(q.low, q.high, QUERIES_AT_ONCE):
+                keep_best(slice(low, min(low + QUERIES_AT_ONCE, q.high)), slice(v.low, v.high))
         else:
             down_v = bool(v.below) and (not q.below or v.radius >= q.radius)
             pairs = [(q, x) for x in v.below] if down_v else [(x, v) for x in q.below]
