@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from catalogkit.operators.common import attach_summary, first_rows_with_position
+from catalogkit.operators.common import attach_summary, first_rows_with_position, materialize
 
 FACT_DETAIL_COLUMNS = ["laptop_id", "company", "product", "type_name", "inches", "opsys", "ram",
                        "memory", "weight_kg", "price"]
@@ -89,3 +89,24 @@ def price_bands(df: DataFrame, group: str, price: str, width: int = 100) -> Data
 def top_k(df: DataFrame, order: list[Column], k: int, name: str = "position") -> DataFrame:
     """The first ``k`` rows in ``order`` with their 1-based position."""
     return first_rows_with_position(df, order, k, name).withColumn(name, F.col(name).cast("int"))
+
+
+def unbeaten(df: DataFrame, group: str, low: tuple[str, str], high: str) -> DataFrame:
+    """Rows that no other row of their group beats: as low in both ``low`` columns
+    and as high in ``high``, and better in one of the three.
+
+    Only the lowest first value for each pair of the other two can stay, and of
+    those only the steps at which it falls; these few steps are compared with
+    each other and the rows are looked up among them.
+    """
+    first, second = low
+    lowest = df.groupBy(group, high, second).agg(F.min(first).alias(first))
+    before = Window.partitionBy(group, high).orderBy(second).rowsBetween(Window.unboundedPreceding, -1)
+    steps = (lowest.withColumn("_before", F.min(first).over(before))
+             .where(F.col("_before").isNull() | (F.col(first) < F.col("_before"))).drop("_before")
+             .transform(materialize, "steps"))
+    a, b = steps.alias("a"), steps.alias("b")
+    beaten = ((F.col(f"a.{group}") == F.col(f"b.{group}")) & (F.col(f"b.{high}") > F.col(f"a.{high}"))
+              & (F.col(f"b.{first}") <= F.col(f"a.{first}")) & (F.col(f"b.{second}") <= F.col(f"a.{second}")))
+    best = a.join(b, beaten, "left_anti").transform(materialize, "unbeaten")
+    return df.join(best, [group, high, first, second], "left_semi")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from catalogkit.functions.tags import tag_list
 from catalogkit.functions.timeconv import ntz_diff_micros
 from catalogkit.operators.common import materialize
+from catalogkit.operators.reports import top_n_per_group
 
 QUESTION, ANSWER = 1, 2
 
@@ -151,3 +152,23 @@ def heavy_hitters(q: DataFrame, share: float = 0.01) -> DataFrame:
     n = q.count()
     per_tag = question_tags(q).groupBy("tag").agg(F.count(F.lit(1)).alias("approx_count"))
     return per_tag.where(F.col("approx_count") >= F.lit(share * n))
+
+
+def popular_questions(posts: DataFrame, n: int = 10) -> DataFrame:
+    """Per tag, the ``n`` most viewed questions with their best answer.
+
+    Extracts of the same post may differ: it has all their tags and parents,
+    their greatest numbers and the first of their titles.
+    """
+    q = (posts.where(F.col("post_type_id") == QUESTION).groupBy("post_id")
+         .agg(F.max("view_count").alias("view_count"), F.max("score").alias("score"), F.min("title").alias("title"),
+              F.array_distinct(F.flatten(F.collect_set(tag_list("tags")))).alias("tag_list")))
+    order = [F.desc_nulls_last("view_count"), F.desc_nulls_last("score"), F.col("post_id")]
+    top = top_n_per_group(question_tags(q, "post_id", "title", "view_count", "score"), "tag", order, n)
+    a = (posts.where(F.col("post_type_id") == ANSWER).groupBy("post_id")
+         .agg(F.max("score").alias("score"), F.collect_set("parent_id").alias("parents")))
+    best = (a.select(F.explode("parents").alias("post_id"), F.struct("score", (-F.col("post_id")).alias("id")).alias("answer"))
+            .groupBy("post_id").agg(F.max("answer").alias("best")))
+    return top.join(best, "post_id", "left").select(
+        "tag", "position", "post_id", "title", "view_count", "score",
+        (-F.col("best.id")).alias("best_answer_id"), F.col("best.score").alias("best_answer_score"))

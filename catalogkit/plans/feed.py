@@ -7,7 +7,7 @@ repeated rows; jobs that count versions or arrivals collapse those first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from catalogkit.functions import parsing
@@ -396,3 +396,53 @@ def feed_duplicate_report(spark: SparkSession, base_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def _limit_drops_sql() -> str:
+    ram, weight = f"({RAM_GB_SQL})", f"({WEIGHT_KG_SQL})"
+    parts = []
+    for name, inches, price in (("final", 20, "Price_euros BETWEEN 50 AND 150000"), ("prototype", 17, "Price_euros BETWEEN 50 AND 5000"),
+                                ("stated", 20, "Price_euros <= 10000 AND NOT isnan(Price_euros)")):
+        checks = {"inches": f"Inches <= {inches} AND NOT isnan(Inches)", "ram": f"{ram} <= 128",
+                  "ram_multiple": f"{ram} IS NULL OR {ram} % 4 = 0", "weight": f"{weight} <= 8", "price": price}
+        fails = {c: f"CAST(NOT coalesce({ok}, false) AS INTEGER)" for c, ok in checks.items()}
+        failed = " + ".join(fails.values())
+        parts += [f"SELECT '{name}' AS limit_set, '{c}' AS \"check\", count(*) FILTER ({f} > 0) AS dropped, "
+                  f"count(*) FILTER ({f} > 0 AND {failed} = 1) AS dropped_alone FROM laptop_feed"
+                  for c, f in {**fails, "any": f"({failed})"}.items()]
+    return "\nUNION ALL\n".join(parts)
+
+
+OUTLIER_LIMITS_COMPARISON_SQL = _limit_drops_sql()
+
+
+def outlier_limits_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many feed rows each limit of the three sets of outlier limits drops, and drops alone."""
+    return cleaning.limit_drops(_feed(spark, base_dir), {
+        "final": cleaning.DEFAULT_LIMITS, "prototype": cleaning.PROTOTYPE_LIMITS, "stated": cleaning.STATED_LIMITS})
+
+
+LAPTOP_PRICE_HISTORY_SQL = f"""
+WITH v AS (SELECT DISTINCT laptop_ID, Price_euros, received_at, feed_file, feed_line FROM laptop_feed WHERE {PLAUSIBLE_SQL}),
+s AS (SELECT *, lag(Price_euros) OVER w IS DISTINCT FROM Price_euros AS starts FROM v
+      WINDOW w AS (PARTITION BY laptop_ID ORDER BY received_at, feed_file, feed_line)),
+n AS (SELECT *, sum(starts::INTEGER) OVER (PARTITION BY laptop_ID ORDER BY received_at, feed_file, feed_line) AS period FROM s)
+SELECT laptop_ID, CAST(period AS INTEGER) AS period_no, min(Price_euros) AS price, count(*) AS versions, min(received_at) AS valid_from,
+       lead(min(received_at)) OVER (PARTITION BY laptop_ID ORDER BY period) AS valid_to
+FROM n GROUP BY laptop_ID, period
+"""
+
+
+def laptop_price_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each price of every catalog laptop with the period in which it was valid.
+
+    All windows and the aggregate share the key, so versions are shuffled by it once.
+    """
+    kept = _feed(spark, base_dir).where(cleaning.plausible())
+    rows = versions(kept.select("laptop_ID", "Price_euros", "received_at", "feed_file", "feed_line"))
+    in_order = Window.partitionBy("laptop_ID").orderBy("received_at", "feed_file", "feed_line")
+    starts = ~F.lag("Price_euros").over(in_order).eqNullSafe(F.col("Price_euros"))
+    periods = (rows.withColumn("starts", starts.cast("int")).withColumn("period_no", F.sum("starts").over(in_order).cast("int"))
+               .groupBy("laptop_ID", "period_no")
+               .agg(F.min("Price_euros").alias("price"), F.count(F.lit(1)).alias("versions"), F.min("received_at").alias("valid_from")))
+    return periods.withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy("laptop_ID").orderBy("period_no")))

@@ -118,3 +118,23 @@ HAVING count(*) >= 0.01 * (SELECT count(*) FROM q)
 def approx_top_tags(spark: SparkSession, base_dir: str, share: float = 0.01) -> DataFrame:
     """Heavy-hitter topics: those on at least ``share`` of the questions."""
     return topics.heavy_hitters(topics.questions(_posts(spark, base_dir), ["tags"]), share)
+
+
+POPULAR_QUESTIONS_BY_TOPIC_SQL = """
+WITH q AS (SELECT post_id, max(view_count) AS view_count, max(score) AS score, min(title) AS title
+           FROM posts WHERE post_type_id = 1 GROUP BY post_id),
+t AS (SELECT DISTINCT post_id, unnest(regexp_extract_all(tags, '<([^<>]*)>', 1)) AS tag FROM posts WHERE post_type_id = 1),
+top AS (SELECT tag, q.*, row_number() OVER (PARTITION BY tag ORDER BY view_count DESC NULLS LAST, score DESC NULLS LAST, post_id) AS position
+        FROM t JOIN q USING (post_id) QUALIFY position <= 10),
+s AS (SELECT post_id, max(score) AS score FROM posts WHERE post_type_id = 2 GROUP BY post_id),
+a AS (SELECT DISTINCT p.parent_id, s.post_id, s.score FROM posts p JOIN s USING (post_id) WHERE p.post_type_id = 2
+      QUALIFY row_number() OVER (PARTITION BY p.parent_id ORDER BY s.score DESC NULLS LAST, s.post_id) = 1)
+SELECT tag, CAST(position AS INTEGER) AS position, top.post_id, title, view_count, top.score,
+       a.post_id AS best_answer_id, a.score AS best_answer_score
+FROM top LEFT JOIN a ON a.parent_id = top.post_id
+"""
+
+
+def popular_questions_by_topic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten most viewed questions of each topic with their best answer."""
+    return topics.popular_questions(_posts(spark, base_dir))

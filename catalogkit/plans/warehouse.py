@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catalogkit.functions import parsing
 from catalogkit.functions.keys import TWO_POW_32, key_hash
 from catalogkit.operators import reports, star
 from catalogkit.operators.common import first_rows_with_position, with_position
@@ -357,3 +358,23 @@ def laptop_price_vs_type_average(spark: SparkSession, base_dir: str) -> DataFram
     with_avg = reports.with_group_average(laptop, "type_name", "price", "avg_price_by_type")
     return with_avg.select("laptop_id", "type_name", "price", "avg_price_by_type",
                            (F.col("price") - F.col("avg_price_by_type")).alias("price_minus_type_avg"))
+
+
+BEST_VALUE_LAPTOPS_SQL = """
+WITH l AS (
+  SELECT *, TRY_CAST(trim(replace(ram, 'GB', ''), ' ') AS BIGINT) AS gb FROM laptop_current
+  WHERE regexp_matches(trim(replace(ram, 'GB', ''), ' '), '^[0-9]+$') AND NOT isnan(price) AND NOT isnan(weight_kg)
+)
+SELECT laptop_id, type_name, company, product, price, ram, weight_kg FROM l a
+WHERE NOT EXISTS (SELECT 1 FROM l b WHERE b.type_name = a.type_name AND b.price <= a.price AND b.weight_kg <= a.weight_kg AND b.gb >= a.gb
+                  AND (b.price < a.price OR b.weight_kg < a.weight_kg OR b.gb > a.gb))
+"""
+
+
+def best_value_laptops(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Laptops that no other one of their type beats on price, memory and weight together."""
+    columns = ["laptop_id", "type_name", "company", "product", "price", "ram", "weight_kg"]
+    laptops = (read_table(spark, base_dir, "laptop_current").select(*columns)
+               .withColumn("ram_gb", parsing.unit_whole_number("ram", "GB", null_as=None))
+               .where("ram_gb is not null and not isnan(price) and not isnan(weight_kg)"))
+    return reports.unbeaten(laptops, "type_name", ("price", "weight_kg"), "ram_gb").select(*columns)

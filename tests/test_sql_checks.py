@@ -33,6 +33,8 @@ CASES = [
     (topics, "topic_popularity"), (topics, "posts_monthly_topic_trend"), (topics, "unanswered_topic_report"),
     (topics, "answer_latency_by_topic"), (topics, "approx_top_tags"),
     (feed, "feed_null_counts"), (feed, "feed_duplicate_report"), (warehouse, "laptop_price_vs_type_average"),
+    (feed, "outlier_limits_comparison"), (feed, "laptop_price_history"), (warehouse, "best_value_laptops"),
+    (topics, "popular_questions_by_topic"),
 ]
 
 SETS = ["sf0.01", "odd"]
