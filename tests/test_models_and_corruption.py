@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import functions as F
 
 from catalogkit.operators import corruption
 from catalogkit.plans import etl, models
+from catalogkit.sources.tables import POSTS_SCHEMA
 
 
 def test_typo_share_and_edit_kind(spark):
@@ -62,3 +65,14 @@ def test_segments_and_types_are_complete(spark, data_root):
     accuracy = held.agg(F.avg((F.col("type_name") == F.col("predicted_type")).cast("double"))).first()[0]
     majority = held.groupBy("type_name").count().agg(F.max("count")).first()[0] / held.count()
     assert accuracy > majority
+
+
+def test_tag_recommender_reads_telling_words(spark, tmp_path):
+    # Made-up questions: one word of each tells its tag, the rest are common to all.
+    tags = ["r", "c#", "go", "ai", "sql", "pandas", "keras", "spark", "nlp", "plots", "trees", "stats"]
+    rows = [(i, 1, None, datetime(2026, 1, 1), 0, 1, 0, None, f"<{tags[i % 12]}>", "How do I start", f"<p>A question on {tags[i % 12]} please</p>")
+            for i in range(1200)]
+    spark.createDataFrame(rows, POSTS_SCHEMA).write.parquet(f"{tmp_path}/posts.parquet")
+    out = models.tag_recommendation(spark, str(tmp_path)).toPandas()
+    common = max(sum(tags[i % 12] in chosen for i in out["post_id"]) for chosen in (tags[:3], tags[3:6], tags[6:9], tags[9:]))
+    assert out["hits"].sum() > 0.95 * len(out) > 2 * common
