@@ -188,7 +188,8 @@ def near_links(prints: DataFrame, max_bits: int, block_rows: int = BLOCK_ROWS) -
                 rows = np.concatenate(held)
                 last = rows[-1, [0, 1, 4]]
                 whole = int(np.argmax((rows[:, [0, 1, 4]] == last).all(1)))
-                yield from links(rows[:whole])
+                if whole:  # otherwise a single subtree or pair of blocks fills all rows, and more of it may follow
+                    yield from links(rows[:whole])
                 held = [rows[whole:]]
         if held:
             yield from links(np.concatenate(held))

@@ -56,6 +56,21 @@ def test_near_duplicates_match_all_pairs(spark, odd_docs):
     assert rows[0]["fingerprint"] == "0" * 16 and rows[1]["component_id"] == 0 and rows[6]["component_id"] == 5
 
 
+def test_near_links_in_a_subtree_larger_than_a_block(spark):
+    # All fingerprints agree in their first 52 bits, so one subtree of the first slices holds them all.
+    prints = [3 << 40 | i * 11 for i in range(60)]
+    pairs = [(j, i) for i in range(60) for j in range(i) if bin(prints[i] ^ prints[j]).count("1") <= 2]
+    table = spark.createDataFrame([(k, i) for i, k in enumerate(prints)], "print long, node long")
+    rows_per_batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(rows_per_batch)
+    spark.conf.set(rows_per_batch, "4")
+    try:
+        links = np.array(simhash.near_links(table, 2, block_rows=10).collect())
+    finally:
+        spark.conf.set(rows_per_batch, before)
+    assert (simhash.join_roots(np.arange(60), *links.T) == simhash.join_roots(np.arange(60), *np.array(pairs).T)).all()
+
+
 @pytest.mark.parametrize(("name", "split"), [("byte_bpe_50k.json", None), ("word_bpe_49k.json", packing.split_words)])
 def test_fragments_encode_like_whole_texts(name, split):
     definition = tokenizer_text(name)
