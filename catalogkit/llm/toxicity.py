@@ -33,10 +33,17 @@ SEPARATORS = " .-_*"
 # Log probabilities of the channel: a sign read as a letter or as itself, a
 # separator or a repeated letter left out or kept.
 AS_LETTER, AS_ITSELF, LEFT_OUT, KEPT = log(0.9), log(0.1), log(0.95), log(0.05)
-SPACED = re.compile(r"(?<!\S)\S(?: \S){3,}(?!\S)")
-PLAIN_ENDS = re.compile(r"^[^\w@$!|+]+|[\W_]+$")
+SPACED = re.compile(r"(?<!\S)[^\w\s]?\S(?: \S){2,}(?!\w)")
+# What stands around a word and for no letter; signs at its end may be letters or not.
+PLAIN_ENDS = re.compile(r"^[^\w@$!|+]+|(?:[^\w@$!|+]|_)+$")
+SIGNS_AT_END = re.compile(r"[\W_]+$")
+# Digits with single signs are numbers and amounts, not words.
+READABLE = re.compile(r"[^\W\d_]|[@$!|+]{2}")
 REPEATED = re.compile(r"([^\W\d_])\1\1")
+DOUBLED = re.compile(r"([^\W\d_])\1+")
 WORD_BEGINNINGS = range(4, 8)
+# Words with doubled letters are ordinary if so many texts that are not toxic hold them.
+ORDINARY_TEXTS = 2
 # How many standard errors a word's log odds must be above zero, and are lowered by.
 CAUTION = 2.0
 # Words whose reading one process remembers.
@@ -113,20 +120,67 @@ def restore(disguised: str, model: list) -> str:
     return "".join(reversed(letters))
 
 
+def lexicon_keys(word: str) -> list[str]:
+    """A word, marked as whole, and its beginnings: insults are inflected."""
+    return [word + "$", *(word[:n] for n in WORD_BEGINNINGS if n <= len(word))]
+
+
+class WordWeights(dict):
+    """The weight of each word in a lexicon, looked up when first asked for."""
+
+    def __init__(self, lexicon: dict[str, float]):
+        super().__init__()
+        self.lexicon = lexicon
+
+    def __missing__(self, word: str) -> float:
+        weight = self[word] = max([self.lexicon.get(k, 0.0) for k in lexicon_keys(word)])
+        return weight
+
+
 class Reader:
-    """Lists the words of a text, disguised ones restored."""
+    """Lists the words of a text, disguised ones restored.
+
+    Signs at a word's end and doubled letters may be a disguise or not. With a
+    lexicon the reading that weighs most counts, the plain one if none does.
+    Without a lexicon the words count with and without the signs, and doubled
+    letters are taken as written.
+    """
 
-    def __init__(self, letters: np.ndarray):
+    def __init__(self, letters: np.ndarray, lexicon: dict[str, float] | None = None):
         self.model = letters.tolist()
         self.known: dict[str, tuple[str, ...]] = {}
+        self.lexicon = lexicon
+        self.weights = WordWeights(lexicon or {})
+        self.single_letters = {DOUBLED.sub(r"\1", k) for k, weight in (lexicon or {}).items() if weight > 0}
+
+    def restored(self, core: str) -> tuple[str, ...]:
+        if core.isalpha() and not REPEATED.search(core):
+            return (core,)
+        if READABLE.search(core):
+            core = restore(core, self.model)
+        return tuple(w for w in re.split(r"[\W\d_]+", core) if w)
+
+    def may_hide(self, word: str) -> bool:
+        """Whether ``word`` is not in the lexicon, but may be without some of its doubled letters."""
+        if not DOUBLED.search(word) or word + "$" in self.lexicon or self.weights[word]:
+            return False
+        single = DOUBLED.sub(r"\1", word)
+        return any(k in self.single_letters for k in (single + "$", *(single[:n] for n in range(1, WORD_BEGINNINGS.stop))))
+
+    def weight(self, words: tuple[str, ...]) -> float:
+        return max(map(self.weights.__getitem__, words), default=0.0)
 
     def read(self, token: str) -> tuple[str, ...]:
         core = PLAIN_ENDS.sub("", token)
-        if not core.isalpha() or REPEATED.search(core):
-            if any(c.isalpha() for c in core):
-                core = restore(core, self.model)
-            return tuple(w for w in re.split(r"[\W\d_]+", core) if w)
-        return (core,)
+        plain = core if core.isalpha() else SIGNS_AT_END.sub("", core)
+        found = [self.restored(plain)]
+        if plain != core:
+            found.append(self.restored(core))
+        if self.lexicon is None:
+            return tuple(w for words in found for w in words)
+        if plain.isalpha() and self.may_hide(plain):
+            found.append((restore(plain, self.model),))
+        return max(found, key=self.weight) if len(found) > 1 else found[0]
 
     def words(self, text: str) -> set[str]:
         text = text.lower()
@@ -138,14 +192,15 @@ class Reader:
             if words is None:
                 if len(self.known) > REMEMBERED:
                     self.known.clear()
+                    self.weights.clear()
                 words = self.known[token] = self.read(token)
             found.update(words)
         return found
 
-
-def lexicon_keys(word: str) -> list[str]:
-    """A word, marked as whole, and its beginnings: insults are inflected."""
-    return [word + "$", *(word[:n] for n in WORD_BEGINNINGS if n <= len(word))]
+    def evidence(self, text: str) -> tuple[float, float, float]:
+        """The sum and the largest of the words' weights, and the log of the number of words."""
+        weights = [*map(self.weights.__getitem__, self.words(text))]
+        return sum(weights), max(weights, default=0.0), log(1 + len(weights))
 
 
 class Model(NamedTuple):
@@ -153,14 +208,12 @@ class Model(NamedTuple):
     lexicon: dict[str, float]
     weights: np.ndarray
 
-    def evidence(self, words: set[str]) -> tuple[float, float, float]:
-        """The sum and the largest of the words' weights, and the log of the number of words."""
-        weights = [max([self.lexicon.get(k, 0.0) for k in lexicon_keys(w)]) for w in words]
-        return sum(weights), max(weights, default=0.0), log(1 + len(words))
-
 
 def fit_lexicon(sample: DataFrame, letters: np.ndarray) -> dict[str, float]:
-    """Log odds of words and beginnings in toxic against other texts, cautiously low; positive ones only."""
+    """Log odds of words and beginnings in toxic against other texts, cautiously low.
+
+    Only positive ones are listed, and ordinary words with doubled letters as zero.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         reader, counts = Reader(letters), (Counter(), Counter())
         for batch in batches:
@@ -173,9 +226,11 @@ def fit_lexicon(sample: DataFrame, letters: np.ndarray) -> dict[str, float]:
     texts = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
     share = [F.log((F.col(c) + 0.5) / (texts.get(label, 0) + 1.0)) for c, label in (("toxic", 1), ("other", 0))]
     error = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("other") + 0.5))
+    ordinary = F.col("key").rlike(r"(\p{L})\1.*\$$") & (F.col("other") >= ORDINARY_TEXTS)
     weights = (sample.select("body", "label").mapInArrow(run, "key string, other long, toxic long")
                .groupBy("key").agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic"))
-               .select("key", (share[0] - share[1] - CAUTION * error).alias("weight")).where("weight > 0"))
+               .select("key", F.greatest(share[0] - share[1] - CAUTION * error, F.lit(0.0)).alias("weight"), ordinary.alias("ordinary"))
+               .where("weight > 0 or ordinary"))
     return {r["key"]: r["weight"] for r in weights.collect()}
 
 
@@ -189,9 +244,9 @@ def fit(docs: DataFrame, sample: DataFrame, text_col: str = "text") -> Model:
     model = Model(letters, fit_lexicon(sample.where("part >= 3"), letters), np.zeros(4))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = Reader(letters)
+        reader = Reader(letters, model.lexicon)
         for batch in batches:
-            evidence = np.array([model.evidence(reader.words(t.as_py())) for t in batch.column(0)]).reshape(-1, 3)
+            evidence = np.array([reader.evidence(t.as_py()) for t in batch.column(0)]).reshape(-1, 3)
             yield pa.RecordBatch.from_arrays([*map(pa.array, evidence.T), batch.column(1)], names=["total", "most", "size", "label"])
 
     checked = np.array(sample.where("part < 3").select("body", "label").mapInArrow(run, "total double, most double, size double, label int").collect(),
@@ -205,9 +260,9 @@ def toxicity_score(text: Column, model: Model) -> Column:
     """How likely a text is toxic, from 0 to 1; null texts count as empty."""
     @F.arrow_udf("double")
     def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        reader = Reader(model.letters)
+        reader = Reader(model.letters, model.lexicon)
         for batch in texts:
-            evidence = np.array([(*model.evidence(reader.words(t.as_py())), 1.0) for t in batch]).reshape(-1, 4)
+            evidence = np.array([(*reader.evidence(t.as_py()), 1.0) for t in batch]).reshape(-1, 4)
             yield pa.array(probability(evidence @ model.weights))
 
     return score(F.coalesce(text, F.lit("")))

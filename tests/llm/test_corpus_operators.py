@@ -143,6 +143,18 @@ def test_classifiers_learn_made_up_labels(spark):
     assert good > 0.95
 
 
+def test_disguised_insults_are_read(spark):
+    # Invented texts and insults; the last five texts hold none.
+    plain = "what an idiot he is, such an ass and full of shit, but the good letters will soon pass and all is well again"
+    letters = toxicity.letter_model(spark.createDataFrame([(plain,)] * 50, "text string"))
+    model = toxicity.Model(letters, {"idiot$": 3.0, "ass$": 3.0, "shit$": 3.0}, np.array([1.0, 0.0, 0.0, -1.5]))
+    insults = ["you a$$", "you @$$!", "what sh!+", "sh!+, he said", "an a s s he is", "such an a s s.", "an iddiot", "an idiot$$$", "an idiot!", "an 1d10t"]
+    others = ["all is well!", "soon it will pass", "it costs $455", "letters a b c", ""]
+    docs = spark.createDataFrame(list(enumerate(insults + others)), "doc_id long, text string")
+    found = {r["text"] for r in toxicity.score_toxicity(docs, model).where("toxicity > 0.5").collect()}
+    assert found == set(insults)
+
+
 def test_top_products_match_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = np.concatenate([rng.integers(-3, 4, (300, 6)) + 40 * rng.integers(0, 2, (300, 1)), np.ones((30, 6), dtype=int)])
