@@ -17,9 +17,18 @@ from catalogkit.llm.fragments import tokenizer_text
 from catalogkit.operators.common import materialize
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` but those whose doc_id stands in ``dropped``."""
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+# A number of each row: documents may share a doc_id or lack one.
+ROW = "row_number_"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with unique row numbers, stored so that every reader sees the same ones."""
+    return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered_documents")
+
+
+def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Numbered ``rows`` but those whose number stands in ``dropped``, without the numbers."""
+    return rows.join(dropped.select(ROW), ROW, "left_anti").select(*[F.col(f"`{c}`") for c in rows.columns if c != ROW])
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,13 +38,21 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each text."""
-    return without(docs, exact_dedup.exact_duplicates(docs).where("not kept"))
+    """Keeps one document of each text, the one with the largest id."""
+    rows = numbered(docs)
+    copies = exact_dedup.exact_duplicates(rows.select(F.struct("doc_id", ROW).alias("place"), "text"), "place")
+    return without(rows, copies.where("not kept").select(f"place.{ROW}"))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near copies, the one with the smallest id."""
-    return without(docs, simhash.near_duplicates(docs).where("doc_id != component_id"))
+    rows = numbered(docs)
+    groups = simhash.near_duplicates(rows, ROW).select(ROW, "component_id").transform(materialize, "near_copies")
+    # Documents without an id come last.
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW)
+    kept = (groups.join(rows.select(ROW, "doc_id"), ROW)
+            .groupBy("component_id").agg(F.min(place).alias("first")).select(f"first.{ROW}"))
+    return without(rows, groups.join(kept, ROW, "left_anti"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -209,3 +209,23 @@ def test_pipeline_on_odd_rows(spark, tmp_path):
     assert not kept.where("text like '%blorgish%'").count()
     packed = corpus_pipeline.pack(spark, kept, str(tmp_path))
     assert packed.select("doc_id").distinct().count() == kept.count()
+
+
+def test_pipeline_tells_rows_apart_that_share_or_lack_an_id(spark, tmp_path):
+    # Invented texts; the second story is a near copy of the first one.
+    story = "the old harbour town sleeps while slow boats carry salt and timber past the quiet lighthouse every single night " * 30
+    near = story + "indeed"
+    rows = [(5, "apples"), (9, "apples"), (5, "pears"), (7, "plums"), (7, "plums"), (None, "figs"), (None, "figs"), (None, "dates"), (3, "dates"),
+            (5, story), (2, near), (2, "quinces"), (None, story)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+
+    def sorted_rows(found):
+        return sorted(map(tuple, found.collect()), key=str)
+
+    exact = corpus_pipeline.remove_exact_copies(spark, docs, str(tmp_path))
+    left = [(9, "apples"), (5, "pears"), (7, "plums"), (None, "figs"), (3, "dates"), (5, story), (2, near), (2, "quinces")]
+    assert sorted_rows(exact) == sorted(left, key=str)
+    assert sorted_rows(corpus_pipeline.remove_near_copies(spark, exact, str(tmp_path))) == sorted([x for x in left if x != (5, story)], key=str)
+    # Without exact dedup before it, this stage drops exact copies as well.
+    left = [(5, "apples"), (5, "pears"), (7, "plums"), (None, "figs"), (3, "dates"), (2, near), (2, "quinces")]
+    assert sorted_rows(corpus_pipeline.remove_near_copies(spark, docs, str(tmp_path))) == sorted(left, key=str)
