@@ -146,11 +146,12 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
     schema = T.StructType(ranked.schema.fields[:-1] + [T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())])
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Ranks stay below 2**50, so length and rank make one sortable number.
-        starts = (runs[:, 0] << 50) + runs[:, 1]
+        # The runs are ordered by length and rank, so each begins where the pieces before it end.
+        starts = np.cumsum(runs[:, 2]) - runs[:, 2]
         for batch in batches:
             length, rank = (batch.column(n).to_numpy() for n in (3, 5))
-            run = runs[np.searchsorted(starts, (length << 50) + rank, side="right") - 1]
+            first = starts[np.searchsorted(runs[:, 0], length)]
+            run = runs[np.searchsorted(starts, first + rank, side="right") - 1]
             nth = rank - run[:, 1]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:5], pa.array(run[:, 3] + nth // run[:, 4]), pa.array(run[:, 5] + nth % run[:, 4] * length)],

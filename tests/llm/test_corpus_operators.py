@@ -100,6 +100,16 @@ def test_packing_leaves_no_gap(odd_docs):
         assert at <= 16
 
 
+def test_packing_in_long_sequences(spark):
+    docs = spark.createDataFrame([(i, "a " * n) for i, n in enumerate([9_000, 12_000, 7_000, 4_000, 9_000, 300, 300, 16_000, 20_000, 8_191])], "doc_id long, text string")
+    rows = packing.pack_documents(docs, tokenizer_text("word_bpe_49k.json"), capacity=16_384).collect()
+    ends: dict[int, int] = {}
+    for r in sorted(rows, key=lambda r: (r["sequence_id"], r["offset"])):
+        assert r["offset"] == ends.get(r["sequence_id"], 0)
+        ends[r["sequence_id"]] = r["offset"] + r["length"]
+    assert len(rows) == 11 and max(ends.values()) <= 16_384
+
+
 def test_plan_packs_every_piece_once():
     plan = packing.best_fit_plan({5: 7, 3: 9, 10: 2, 1: 4}, 10)
     assert sum(r.count for r in plan) == 22 and sum(r.length * r.count for r in plan) == 86
