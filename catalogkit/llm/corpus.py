@@ -7,6 +7,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -22,3 +23,11 @@ def ascii_lower(text: Column) -> Column:
 def remainder(key: Column, buckets: int) -> Column:
     """A repeatable bucket of a key: CRC-32 of its text, modulo ``buckets``."""
     return F.crc32(key.cast("string").cast("binary")) % buckets
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` is called so in any letter case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -1,8 +1,8 @@
 """Secret scans over an inverted index of trigrams.
 
 Every rule is a regular expression. A text can match it only if it holds
-certain runs of three characters, so each rule comes with a Boolean query over
-trigrams, derived from the literal words that the expression demands. One scan
+certain runs of three characters, so the parse tree of the expression gives a
+Boolean query over trigrams. One scan
 lists, for the trigrams that any rule needs, the texts that hold them; the
 postings are intersected within a clause and united over the clauses; only the
 texts left are matched against the expression. A rule without mandatory
@@ -11,49 +11,89 @@ trigrams, such as a run of hexadecimal digits, is matched against every text.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from re import _parser as regex_parser
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogkit.llm.corpus import ascii_lower, table
+from catalogkit.llm.corpus import LOWER, ascii_lower, table, unused_name
 from catalogkit.operators.common import materialize
 
 
+# Stands for anything in the texts that an expression may match.
+GAP = "\0"
+# Alternatives of an expression that are told apart; more of them become a gap.
+MAX_ALTERNATIVES = 64
+
+
+def matched_words(tree: regex_parser.SubPattern) -> set[str]:
+    """What a parsed expression matches: alternatives made of literal words and gaps."""
+    found = {""}
+    for kind, value in tree:
+        match str(kind):
+            case "LITERAL":
+                words = {chr(value)}
+            case "SUBPATTERN":
+                words = matched_words(value[-1])
+            case "ATOMIC_GROUP":
+                words = matched_words(value)
+            case "BRANCH":
+                words = set().union(*map(matched_words, value[1]))
+            case "MAX_REPEAT" | "MIN_REPEAT" | "POSSESSIVE_REPEAT":
+                least, most, repeated = value
+                once = matched_words(repeated)
+                words = once if least == 1 == most else {""} | once if most == 1 else {w + GAP for w in once} if least else {GAP}
+            case "AT" | "ASSERT" | "ASSERT_NOT":
+                words = {""}
+            case _:
+                words = {GAP}
+        longer = {a + b for a in found for b in words}
+        found = longer if len(longer) <= MAX_ALTERNATIVES else {a + GAP for a in found}
+    return found
+
+
 @dataclass(frozen=True)
 class SecretRule:
     """A kind of secret.
 
     ``pattern`` finds candidates from left to right without overlap. Those
     whose group number ``group`` (0: the whole match) has fewer than
-    ``min_chars`` characters are dropped. Each entry of ``literals`` lists
-    words that a match holds together, in any letter case; a match holds all
-    words of at least one entry. Without ``literals`` all texts are matched.
+    ``min_chars`` characters are dropped.
     """
 
     kind: str
     pattern: str
     group: int
     min_chars: int
-    literals: tuple[tuple[str, ...], ...] = ()
 
     def trigram_query(self) -> list[list[str]]:
-        """An OR of ANDs: the trigrams of each entry's words; empty if any has none."""
-        clauses = [sorted({w[i:i + 3].lower() for w in words for i in range(len(w) - 2)})
-                   for words in self.literals]
-        return clauses if all(clauses) else []
+        """An OR of ANDs: the trigrams, in lower case, that each alternative demands; empty if one demands none."""
+        clauses = {tuple(sorted({w[i:i + 3].translate(LOWER) for w in words.split(GAP) for i in range(len(w) - 2)}))
+                   for words in matched_words(regex_parser.parse(self.pattern))}
+        return sorted(map(list, clauses)) if all(clauses) else []
 
 
 RULES = (
     SecretRule("assign",
-               r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
-               2, 12, (("password",), ("passwd",), ("secret",), ("token",), ("api", "key"))),
-    SecretRule("access", r"AKIA[A-Z0-9]+", 0, 18, (("AKIA",),)),
+               r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    SecretRule("access", r"AKIA[A-Z0-9]+", 0, 18),
     # Shorter runs would be dropped anyway; asking for 16 finds the same spans.
     SecretRule("hex", r"[0-9a-f]{16,}", 0, 16),
 )
 
 
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each value combined with all before it, in as many passes as the array's length has bits."""
+    def double(state: Column, step: Column) -> Column:
+        earlier = F.slice(state, 1, F.size(state) - step)
+        later = F.slice(state, step + 1, F.size(state))
+        return F.when(F.size(state) > step, F.concat(F.slice(state, 1, step), F.zip_with(later, earlier, combine))).otherwise(state)
+
+    return F.aggregate(F.lit([1 << i for i in range(31)]), values, double)
+
+
 def spans(text: Column, rule: SecretRule, rank: int) -> Column:
     """Array of (start, rank, end, kind) of a rule's matches, in code points.
 
@@ -62,19 +102,15 @@ def spans(text: Column, rule: SecretRule, rank: int) -> Column:
     """
     found = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
     judged = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group)) if rule.group else found
-    steps = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"), found.alias("hit"), judged.alias("value"))
+    gaps = F.slice(F.split(text, rule.pattern, -1), 1, F.size(found))
+    ends = running(F.zip_with(gaps, found, lambda gap, hit: F.char_length(gap) + F.char_length(hit)), lambda a, b: a + b)
+    places = F.arrays_zip(ends.alias("end"), found.alias("hit"), judged.alias("value"))
+    kept = F.transform(
+        F.filter(places, lambda p: F.char_length(p["value"]) >= rule.min_chars),
+        lambda p: F.struct((p["end"] - F.char_length(p["hit"])).alias("start"), F.lit(rank).alias("rank"),
+                           p["end"].alias("end"), F.lit(rule.kind).alias("kind")))
     empty = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
-
-    def step(state: Column, item: Column) -> Column:
-        start = state["at"] + F.char_length(item["gap"])
-        end = start + F.coalesce(F.char_length(item["hit"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind"))
-        long_enough = F.coalesce(F.char_length(item["value"]), F.lit(-1)) >= rule.min_chars
-        return F.struct(end.alias("at"),
-                        F.when(long_enough, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).alias("spans"))
-
-    walked = F.aggregate(steps, F.struct(F.lit(0).alias("at"), empty.alias("spans")), step, lambda s: s["spans"])
-    return F.when(F.regexp_like(text, F.lit(rule.pattern)), walked).otherwise(empty)
+    return F.when(F.regexp_like(text, F.lit(rule.pattern)), kept).otherwise(empty)
 
 
 def trigram_candidates(index: DataFrame, rules: tuple[SecretRule, ...]) -> DataFrame:
@@ -140,19 +176,24 @@ def mask_secrets(text: Column, secrets: Column) -> Column:
     Where spans overlap, the earlier one is replaced and the later one only
     from where the earlier ends.
     """
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    # Four bytes for each character, so that a piece is found without reading all before it.
+    # The letter before each piece keeps a byte order mark at its start from being dropped.
+    def piece(wide: Column, start: Column, end: Column) -> Column:
+        return F.substring(F.decode(F.concat(F.encode(F.lit("x"), "UTF-32"), F.substring(wide, start * 4 + 1, (end - start) * 4)), "UTF-32"),
+                           F.lit(2), end - start)
+
+    done = running(F.transform(secrets, lambda s: s["end"]), lambda a, b: F.greatest(a, b))
+    before = F.concat(F.array(F.lit(0)), done)
 
-    def step(state: Column, span: Column) -> Column:
-        begin = F.greatest(state["at"], span["start"])
-        fresh = span["end"] > state["at"]
-        text_before = F.substring(text, state["at"] + 1, begin - state["at"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
-                        F.when(fresh, F.concat(state["out"], text_before, F.lit("<"), span["kind"], F.lit(">")))
-                        .otherwise(state["out"]).alias("out"))
+    def masked(known: Column) -> Column:
+        """``known`` holds what all pieces need, worked out once."""
+        parts = F.transform(F.arrays_zip(secrets.alias("span"), F.slice(known["before"], 1, F.size(secrets)).alias("at")), lambda p: F.when(
+            p["span"]["end"] > p["at"],
+            F.concat(piece(known["wide"], p["at"], F.greatest(p["at"], p["span"]["start"])), F.lit("<"), p["span"]["kind"], F.lit(">"))))
+        return F.concat(F.array_join(parts, ""), piece(known["wide"], F.element_at(known["before"], -1), known["length"]))
 
-    masked = F.aggregate(secrets, start, step,
-                         lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.char_length(text))))
-    return F.when(F.size(secrets) > 0, masked).otherwise(text)
+    known = F.struct(F.encode(text, "UTF-32").alias("wide"), before.alias("before"), F.char_length(text).alias("length"))
+    return F.when(F.size(secrets) > 0, F.transform(F.array(known), masked)[0]).otherwise(text)
 
 
 def secret_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -169,9 +210,12 @@ def secret_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def mask_documents(docs: DataFrame, text_col: str = "text", rules: tuple[SecretRule, ...] = RULES) -> DataFrame:
     """``docs`` with every secret in its texts replaced by its kind; null texts stay null."""
-    found = (find_secrets(docs.select(F.lit(None).alias("id"), text_col), "id", text_col, rules).where(F.size("secrets") > 0)
-             .dropDuplicates(["text_key"]).select(F.struct("text_key", "secrets").alias("found_secrets_")))
-    text = F.col(text_col)
-    masked = F.when(F.col("found_secrets_").isNull(), text).otherwise(mask_secrets(text, F.col("found_secrets_.secrets")))
-    return (docs.join(found, F.md5(text.cast("binary")) == F.col("found_secrets_.text_key"), "left")
+    name = unused_name(docs, "found_secrets")
+    # Few texts hold secrets. Stored, their keys are known to be small and the texts stay where they are.
+    found = (find_secrets(docs.select(F.lit(None).alias("id"), F.col(f"`{text_col}`").alias("body")), "id", "body", rules)
+             .where(F.size("secrets") > 0).dropDuplicates(["text_key"]).select(F.struct("text_key", "secrets").alias(name))
+             .transform(materialize, "found_secrets"))
+    text = F.col(f"`{text_col}`")
+    masked = F.when(F.col(name).isNull(), text).otherwise(mask_secrets(text, F.col(f"{name}.secrets")))
+    return (docs.join(found, F.md5(text.cast("binary")) == F.col(f"{name}.text_key"), "left")
             .select(*[masked.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns]))

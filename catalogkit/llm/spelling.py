@@ -11,7 +11,6 @@ holds at most one word for each character of the alphabet, and one more.
 from __future__ import annotations
 
 import re
-import string
 from collections import Counter
 from collections.abc import Iterator
 
@@ -19,10 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from catalogkit.llm.corpus import LOWER
 from catalogkit.operators.common import materialize
 
 LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
-LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 MIN_LETTERS = 6
 MIN_COUNT = 5
 # A near word is the right form of a variant that is this many times rarer.
