@@ -12,23 +12,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogkit.llm import exact_dedup, packing, secrets, simhash, toxicity
-from catalogkit.llm.corpus import table
+from catalogkit.llm.corpus import table, unused_name
 from catalogkit.llm.fragments import tokenizer_text
 from catalogkit.operators.common import materialize
 
 
-# A number of each row: documents may share a doc_id or lack one.
-ROW = "row_number_"
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with unique row numbers, and the name of their column.
 
+    Documents may share a doc_id or lack one. The rows are stored so that every
+    reader sees the same numbers.
+    """
+    name = unused_name(docs, "row_number")
+    return materialize(docs.withColumn(name, F.monotonically_increasing_id()), "numbered_documents"), name
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with unique row numbers, stored so that every reader sees the same ones."""
-    return materialize(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered_documents")
 
+def without(rows: DataFrame, dropped: DataFrame, number: str) -> DataFrame:
+    """Numbered ``rows`` but those whose number stands in ``dropped``, without the numbers.
 
-def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Numbered ``rows`` but those whose number stands in ``dropped``, without the numbers."""
-    return rows.join(dropped.select(ROW), ROW, "left_anti").select(*[F.col(f"`{c}`") for c in rows.columns if c != ROW])
+    The dropped numbers are stored first: Spark then knows how few they are and
+    leaves the texts where they are.
+    """
+    dropped = materialize(dropped.select(number), "dropped_documents")
+    return rows.join(dropped, number, "left_anti").select(*[F.col(f"`{c}`") for c in rows.columns if c != number])
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,20 +45,20 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each text, the one with the largest id."""
-    rows = numbered(docs)
-    copies = exact_dedup.exact_duplicates(rows.select(F.struct("doc_id", ROW).alias("place"), "text"), "place")
-    return without(rows, copies.where("not kept").select(f"place.{ROW}"))
+    rows, number = numbered(docs)
+    copies = exact_dedup.exact_duplicates(rows.select(F.struct("doc_id", number).alias("place"), "text"), "place")
+    return without(rows, copies.where("not kept").select(f"place.{number}"), number)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near copies, the one with the smallest id."""
-    rows = numbered(docs)
-    groups = simhash.near_duplicates(rows, ROW).select(ROW, "component_id").transform(materialize, "near_copies")
+    rows, number = numbered(docs)
+    groups = simhash.near_duplicates(rows.select(number, "text"), number).select(number, "component_id").transform(materialize, "near_copies")
     # Documents without an id come last.
-    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW)
-    kept = (groups.join(rows.select(ROW, "doc_id"), ROW)
-            .groupBy("component_id").agg(F.min(place).alias("first")).select(f"first.{ROW}"))
-    return without(rows, groups.join(kept, ROW, "left_anti"))
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", number)
+    kept = (groups.join(rows.select(number, "doc_id"), number)
+            .groupBy("component_id").agg(F.min(place).alias("first")).select(f"first.{number}"))
+    return without(rows, groups.join(kept, number, "left_anti"), number)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
