@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 # Patterns for the catalog's composite fields (Java regular expressions).
 # A CPU clock: a number with an optional fraction, optional spaces, then GHz in
 # any letter case, e.g. "2.5GHz", "2 GHz", "1.6ghz".
-CPU_SPEED_PATTERN = r"[0-9]+(?:[.][0-9]*)?\s*(?i:ghz)"
-# The brand that a CPU text begins with, and the space after it.
-CPU_BRAND_PATTERN = r"^\S+\s+"
+CPU_SPEED_PATTERN = r"\d+\.?\d*\s*(?i:GHz)"
+# The first token of a CPU text and the spaces after it, or spaces and a speed.
+CPU_NOT_MODEL_PATTERN = r"^\S+\s+|\s+" + CPU_SPEED_PATTERN
 # A leading run of word characters (the brand of a CPU or GPU text).
 WORD_RUN_PATTERN = r"(\w+)"
 LEADING_WORD_PATTERN = r"^(\w+)"
@@ -91,7 +91,7 @@ def cpu_speed(c) -> Column:
 
 def cpu_model(c) -> Column:
     """The CPU text without its first token and without any spaces+speed."""
-    return F.regexp_replace(F.regexp_replace(_col(c), CPU_BRAND_PATTERN, ""), r"\s+" + CPU_SPEED_PATTERN, "")
+    return F.regexp_replace(_col(c), CPU_NOT_MODEL_PATTERN, "")
 
 
 def gpu_brand(c) -> Column:

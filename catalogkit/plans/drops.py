@@ -28,3 +28,17 @@ def catalog_schema_drift_report(spark: SparkSession, base_dir: str) -> DataFrame
     """Columns that each source's files add, lack or fill with another type than declared."""
     records = raw_drops.drop_records(read_table(spark, base_dir, "csv_drops"))
     return raw_drops.schema_drift(records.transform(materialize, "drop_records"))
+
+
+def csv_load_inferred(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load raw CSV files without a declared schema: one typed table of all their records.
+
+    Each column gets the narrowest type that fits its values in every file. The
+    table is written to ``out_dir``; the result lists its columns and types.
+    """
+    records = raw_drops.drop_records(read_table(spark, base_dir, "csv_drops")).transform(materialize, "drop_records")
+    columns = raw_drops.inferred_columns(records).transform(materialize, "inferred_columns")
+    schema = [(r["column_name"], r["inferred_type"]) for r in columns.orderBy("column_name").select("column_name", "inferred_type").collect()]
+    (raw_drops.typed_records(records, schema).write.mode("errorifexists")
+     .parquet(out_dir or scratch_path(spark, "inferred_catalog")))
+    return columns

@@ -116,7 +116,7 @@ SELECT 'Weight', count(*), count(*) FILTER (WHERE Weight IS NULL),
 FROM laptop_feed
 UNION ALL
 SELECT 'Cpu', count(*), count(*) FILTER (WHERE Cpu IS NULL),
-       count(*) FILTER (WHERE Cpu IS NOT NULL AND NOT regexp_matches(Cpu, '[0-9]+(\\.[0-9]+)?\\s*[gG][hH][zZ]'))
+       count(*) FILTER (WHERE Cpu IS NOT NULL AND NOT regexp_matches(Cpu, '[0-9]+\\.?[0-9]*\\s*[gG][hH][zZ]'))
 FROM laptop_feed
 UNION ALL
 SELECT 'ScreenResolution', count(*), count(*) FILTER (WHERE ScreenResolution IS NULL),
@@ -136,7 +136,7 @@ def parse_failure_report(spark: SparkSession, base_dir: str) -> DataFrame:
     checks = {
         "Ram": ~parsing.strip_unit_text("Ram", "GB").rlike(parsing.WHOLE_NUMBER_PATTERN),
         "Weight": ~parsing.strip_unit_text("Weight", "kg").rlike(parsing.DECIMAL_NUMBER_PATTERN),
-        "Cpu": ~F.col("Cpu").rlike(r"[0-9]+(\.[0-9]+)?\s*[gG][hH][zZ]"),
+        "Cpu": ~F.col("Cpu").rlike(parsing.CPU_SPEED_PATTERN),
         "ScreenResolution": ~parsing.screen_size("ScreenResolution").rlike(parsing.PIXELS_PATTERN),
         "Gpu": ~F.col("Gpu").rlike(r"^\w"),
     }

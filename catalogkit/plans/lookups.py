@@ -6,6 +6,8 @@ table of questions), and every job returns one row per probe.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,20 +41,52 @@ INVENTORY_LOAD_LATEST_SQL = LATEST_CATALOG_SQL
 def inventory_load_latest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the catalog file with its declared schema, the later line winning per id.
 
-    The result is written range-partitioned and sorted by ``Id``, so the
-    Parquet row-group statistics let a point lookup skip all but one group.
+    The result is written for lookups of single ids, see ``write_id_table``.
     Returns the written table.
     """
     raw = spark.read.schema(INVENTORY_SCHEMA).parquet(table_path(base_dir, "inventory"))
     latest = lookup.latest_catalog(raw)
-    out_dir = out_dir or scratch_path(spark, "inventory_latest")
-    latest.repartitionByRange("Id").sortWithinPartitions("Id").write.mode("errorifexists").parquet(out_dir)
-    return spark.read.parquet(out_dir)
+    return write_id_table(latest, out_dir or scratch_path(spark, "inventory_latest"))
+
+
+def write_id_table(catalog: DataFrame, out_dir: str) -> DataFrame:
+    """Write ``catalog`` for lookups of single ids, and return the written table.
+
+    Rows are range-partitioned and sorted by ``Id``, so at most a few row groups
+    have an id within their bounds, and each row group has a Bloom filter of
+    its ids, which tells nearly all of these that lack the id.
+    """
+    (catalog.repartitionByRange("Id").sortWithinPartitions("Id").write.mode("errorifexists")
+     .option("parquet.bloom.filter.enabled#Id", "true").parquet(out_dir))
+    return catalog.sparkSession.read.parquet(out_dir)
 
 
 def lookup_by_id(catalog: DataFrame, requested_id: str) -> DataFrame:
-    """The catalog row with exactly this id, or no row (pushed to the scan)."""
-    return catalog.where(F.col("Id") == requested_id)
+    """One row: the id asked for, whether the catalog has it, and its other columns, NULL on a miss.
+
+    The id is compared as exact text in the scan itself, so of a table written
+    by ``write_id_table`` only the row groups are read that may hold it.
+    """
+    columns = [c for c in catalog.columns if c != "Id"]
+    hit = catalog.where(F.col("Id") == requested_id).agg(F.first(F.struct(F.lit(True).alias("found"), *columns)).alias("hit"))
+    return hit.select(F.lit(requested_id).alias("requested_id"), F.coalesce("hit.found", F.lit(False)).alias("found"),
+                      *[f"hit.{c}" for c in columns])
+
+
+# A popular id, and numbers from older catalogs with fewer digits.
+SAMPLE_IDS = ("1000000007", "9722156", "213131", "7931331")
+
+LAPTOP_BY_ID_SQL = f"""
+WITH cat AS ({LATEST_CATALOG_SQL})
+SELECT a.id AS requested_id, c.Id IS NOT NULL AS found, c.* EXCLUDE (Id, line_no)
+FROM (VALUES {", ".join(f"('{i}')" for i in SAMPLE_IDS)}) a(id) LEFT JOIN cat c ON a.id = c.Id
+"""
+
+
+def laptop_by_id(spark: SparkSession, base_dir: str, ids: tuple[str, ...] = SAMPLE_IDS) -> DataFrame:
+    """Single laptops from the catalog by id, each found without reading the whole catalog."""
+    table = write_id_table(_catalog(spark, base_dir).drop("line_no"), scratch_path(spark, "catalog_by_id"))
+    return reduce(DataFrame.unionByName, [lookup_by_id(table, i) for i in ids])
 
 
 ID_LOOKUP_BATCH_SQL = f"""

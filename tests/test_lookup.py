@@ -128,3 +128,15 @@ def test_lookups_in_a_csv_catalog(spark, tmp_path):
         spark, f"{tmp_path}/catalog", asked).collect()}
     assert got == {0: (True, "later line", 7), **{i: (True, texts[i], 10 * i) for i in range(1, 6)},
                    6: (False, None, None), 7: (False, None, None)}
+
+
+def test_single_ids_agree_with_the_batch_lookup(spark, tmp_path):
+    rows = [(f"{i * 37 % 5000:04}", f"maker {i}", i) for i in range(5000)]
+    catalog = lookups.write_id_table(spark.createDataFrame(rows, "Id string, Company string, Price long"), f"{tmp_path}/by_id")
+    asked = ["0037", "37", "4999", " 0037", "", "x"]
+    single = [lookups.lookup_by_id(catalog, i) for i in asked]
+    assert "EqualTo(Id,0037)" in single[0]._jdf.queryExecution().toString()
+    batch = lookup.lookup_ids(spark.createDataFrame([(i,) for i in asked], "requested_id string"), catalog, columns=["Company", "Price"])
+    expected = {r.requested_id: (r.found, r.Company, r.Price) for r in batch.collect()}
+    assert {r.requested_id: (r.found, r.Company, r.Price) for df in single for r in df.collect()} == expected
+    assert sum(found for found, *_ in expected.values()) == 2

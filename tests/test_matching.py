@@ -59,6 +59,14 @@ def test_ratio_scores(spark):
     assert out[None] == (None, None)
 
 
+def test_ratio_of_equal_empty_and_growing_texts(spark):
+    names = ["", "QT", "Qt", "X"]
+    out = {r.Company: (r.corrected_company, r.score)
+           for r in matching.correct_names_by_ratio(company_rows(spark, ["Qt", "QT", "qt", "", "İ"]), names).collect()}
+    # An exact spelling stays as it is; of names that differ in case only, the first by code point wins.
+    assert out == {"Qt": ("Qt", 100.0), "QT": ("QT", 100.0), "qt": ("QT", 100.0), "": ("", 100.0), "İ": ("İ", 0.0)}
+
+
 def test_components_match_brute_force(spark):
     # Made-up spellings forming chains of single edits, plus loners.
     words = ["abc", "abd", "abe", "xbe", "xbef", "q", "", "qq", "hello", "help", "yelp", "zzzz", "ab c"]

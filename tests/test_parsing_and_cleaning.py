@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from catalogkit.functions import parsing
 from catalogkit.operators import cleaning
 from catalogkit.operators.atomize import atomize
+from catalogkit.plans import feed
 
 # A made-up five-row catalog, each value chosen to exercise one rule.
 CATALOG = [
@@ -85,3 +86,32 @@ def test_split_by_vocabulary_keeps_null_out_of_both(spark, catalog):
     inside, outside = cleaning.split_by_vocabulary(catalog, "Company", vocab, "Valid_Company")
     assert inside.count() == 3 and outside.count() == 2
     assert outside.where(F.col("Company").isNull()).count() == 0
+
+
+# CPU texts with their brand, model and speed, worked out by hand.
+CPU_PARTS = [
+    ("Arcon Nova i5 8250U 1.6GHz", "Arcon", "Nova i5 8250U", "1.6GHz"),
+    ("Arcon Nova 2 GHz", "Arcon", "Nova", "2 GHz"),
+    ("Arcon Nova 2.ghz turbo 3.10  gHz", "Arcon", "Nova turbo", "2.ghz"),
+    ("Arcon  Nova-7", "Arcon", "Nova-7", ""),
+    ("A-1 x1.5GHz", "A", "x1.5GHz", "1.5GHz"),
+    ("Arcon", "Arcon", "Arcon", ""),
+    ("Arcon 3GHz", "Arcon", "3GHz", "3GHz"),
+    ("Arcon Nova .5GHz", "Arcon", "Nova .5GHz", "5GHz"),
+    ("", "", "", ""),
+    (None, None, None, None),
+]
+
+
+def test_cpu_parts(spark):
+    texts = spark.createDataFrame([(t,) for t, *_ in CPU_PARTS], "cpu string")
+    found = texts.select("cpu", parsing.cpu_brand("cpu"), parsing.cpu_model("cpu"), parsing.cpu_speed("cpu")).collect()
+    assert [tuple(r) for r in found] == CPU_PARTS
+
+
+def test_cpu_texts_without_a_speed_are_reported(spark, tmp_path):
+    texts = [t for t, *_ in CPU_PARTS]
+    rows = spark.createDataFrame([(t, "8GB", "2kg", "1x1", "G") for t in texts], "Cpu string, Ram string, Weight string, ScreenResolution string, Gpu string")
+    rows.write.parquet(f"{tmp_path}/laptop_feed.parquet")
+    cpu = feed.parse_failure_report(spark, str(tmp_path)).where("field = 'Cpu'").first()
+    assert (cpu.total_rows, cpu.null_rows, cpu.unparseable_rows) == (10, 1, sum(speed == "" for *_, speed in CPU_PARTS))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from catalogkit.plans import drops
 
 
@@ -29,3 +31,25 @@ def test_quarantine_and_schema_drift(spark, tmp_path):
     assert drift["s1", "laptop_ID", "retyped"] == ("bigint", "string", 1, 2)
     assert drift["s2", "Company", "missing"] == ("string", None, 2, 0)
     assert not [k for k in drift if k[0] == "s3"]
+
+
+def test_types_are_found_over_all_files(spark, tmp_path):
+    files = [
+        "n,mixed,day,yes,text,gone,N\n1,1,2026-02-28,true,a,,1\n-2,,2026-03-01,FALSE,b,,2\nbroken\n",
+        "mixed,n,day,yes\n1.5,3,,True\n2,99,2024-02-29,\n",
+        "day,text,only header\n2026-02-30,\"x, \"\"y\"\"\n\",\n",
+        "n,never filled\n",
+    ]
+    rows = [(i, f"s/{i}.csv", "UTF-8", f.encode()) for i, f in enumerate(files)]
+    spark.createDataFrame(rows, "drop_id long, feed_file string, encoding string, content binary").write.parquet(f"{tmp_path}/csv_drops.parquet")
+    out = f"{tmp_path}/out"
+    found = {r.column_name: (r.inferred_type, r.drops, r.filled) for r in drops.csv_load_inferred(spark, str(tmp_path), out).collect()}
+    assert found == {
+        "n": ("bigint", 3, 4), "N": ("bigint", 1, 2), "mixed": ("double", 2, 3),
+        # 30 February is no day, so one file makes the column text for all of them.
+        "day": ("string", 3, 4), "yes": ("boolean", 2, 3), "text": ("string", 2, 3), "gone": ("string", 1, 0),
+        "only header": ("string", 1, 0), "never filled": ("string", 1, 0)}
+    table = spark.read.parquet(out)
+    assert table.count() == 5 and dict(table.dtypes)["mixed"] == "double" and dict(table.dtypes)["yes"] == "boolean"
+    filled = table.agg(*[F.count(F.col(f"`{c}`")).alias(c) for c in table.columns]).first()
+    assert sorted(filled) == sorted(n for _, _, n in found.values())

@@ -27,7 +27,7 @@ CASES = [
     (warehouse, "cpu_model_price_report"), (warehouse, "price_histogram"),
     (warehouse, "group_price_extremes"), (warehouse, "keyed_sample_n"), (warehouse, "keyed_sample_fraction"),
     (warehouse, "product_text_search"), (warehouse, "sorted_catalog_export"), (warehouse, "price_page"),
-    (lookups, "inventory_load_latest"), (lookups, "id_lookup_batch"), (lookups, "probe_batch_hit_rates"),
+    (lookups, "inventory_load_latest"), (lookups, "id_lookup_batch"), (lookups, "laptop_by_id"), (lookups, "probe_batch_hit_rates"),
     (lookups, "promotion_check"), (lookups, "promotion_pair_counts"), (lookups, "exact_price_find"),
     (lookups, "first_more_expensive"), (lookups, "budget_range_extremes"),
     (topics, "topic_popularity"), (topics, "posts_monthly_topic_trend"), (topics, "unanswered_topic_report"),
