@@ -6,23 +6,20 @@ per distinct price with the smallest and largest id at that price), which is
 far smaller than the catalog.
 
 "Next price above x" and "last price at or below x" are as-of lookups, which
-Spark has no join for. They are answered as interval lookups: consecutive
-distinct prices cut the number line into intervals, each interval knows its
-answer, and a probe finds its interval by an equi-join on a bucket followed by
-a range filter. Buckets are cut at quantiles of the distinct prices, so each
-holds about as many intervals, however uneven the prices are. An interval is
-copied only into the buckets it overlaps, so the join emits one match per probe.
+Spark has no join for. They are answered by one sweep over the sorted amounts
+and prices, see ``price_sweep``.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
-from pyspark.ml.feature import Bucketizer
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from catalogkit.operators.common import materialize, with_position
+from catalogkit.operators.common import materialize
 
 
 def latest_by_key(df: DataFrame, key: str | list[str], order: list[Column]) -> DataFrame:
@@ -71,129 +68,119 @@ def exact_price(probes: DataFrame, index: DataFrame, amount: str = "amount") ->
             .drop("_exact_price").withColumnRenamed("_exact_key", "match_key"))
 
 
-def _neighbours(index: DataFrame) -> DataFrame:
-    """Each distinct price with the previous and next distinct price.
-
-    The prices are numbered in order without a one-task window (see
-    ``with_position``), and the neighbours are found by equi-joins on
-    position - 1 and position + 1.
-    """
-    numbered = with_position(index.select("price", "min_key", "max_key"), [F.col("price").asc()], "_pos")
-    prev = numbered.select((F.col("_pos") + 1).alias("_pos"), F.col("price").alias("prev_price"))
-    nxt = numbered.select((F.col("_pos") - 1).alias("_pos"), F.col("price").alias("next_price"))
-    return numbered.join(prev, "_pos", "left").join(nxt, "_pos", "left").drop("_pos")
+def price_sweep(amounts: DataFrame, index: DataFrame) -> DataFrame:
+    """The items around each amount: rows (amount, below, at_or_above, above).
 
+    ``amounts`` has one column. Each answer is an entry of ``index`` as a struct
+    (price, min_key, max_key): the last price up to the amount, the first from it
+    on and the first beyond it, NULL where there is none.
 
-def _intervals(index: DataFrame, direction: str) -> DataFrame:
-    """Cut the line at each distinct price into intervals that know their answer.
-
-    ``direction`` is ``'above'`` (answer: the next price strictly greater than
-    the probe), ``'at_or_above'`` (first price >= probe) or ``'at_or_below'``
-    (last price <= probe). ``lo``/``hi`` NULL stand for minus/plus infinity.
-    """
-    with_prev = _neighbours(index)
-    if direction == "above":        # lo <= x < hi  -> answer is the price at hi
-        iv = with_prev.select(F.col("prev_price").alias("lo"), F.col("price").alias("hi"),
-                              F.col("price").alias("answer_price"), F.col("min_key").alias("answer_key"))
-        iv = iv.withColumn("lo_closed", F.lit(True)).withColumn("hi_closed", F.lit(False))
-    elif direction == "at_or_above":  # lo < x <= hi -> answer is the price at hi
-        iv = with_prev.select(F.col("prev_price").alias("lo"), F.col("price").alias("hi"),
-                              F.col("price").alias("answer_price"), F.col("min_key").alias("answer_key"))
-        iv = iv.withColumn("lo_closed", F.lit(False)).withColumn("hi_closed", F.lit(True))
-    elif direction == "at_or_below":  # lo <= x < hi -> answer is the price at lo
-        iv = with_prev.select(F.col("price").alias("lo"), F.col("next_price").alias("hi"),
-                              F.col("price").alias("answer_price"), F.col("max_key").alias("answer_key"))
-        iv = iv.withColumn("lo_closed", F.lit(True)).withColumn("hi_closed", F.lit(False))
-    else:
-        raise ValueError(direction)
-    return iv
-
-
-# Buckets that the distinct prices are cut into for as-of lookups.
-PRICE_BUCKETS = 1000
-
-
-def price_cuts(intervals: DataFrame) -> list[float]:
-    """Borders of buckets that hold about as many of the intervals each."""
-    inner = intervals.approxQuantile("answer_price", [i / PRICE_BUCKETS for i in range(1, PRICE_BUCKETS)],
-                                     0.25 / PRICE_BUCKETS)
-    return [-math.inf, *sorted(set(inner) or {0.0}), math.inf]
-
-
-def in_bucket(df: DataFrame, value: Column, cuts: list[float], name: str) -> DataFrame:
-    """``df`` with the number of the bucket that ``value`` lies in; NULL has one of its own."""
-    return (Bucketizer(splits=cuts, inputCol="_bucketed", outputCol=name, handleInvalid="keep")
-            .transform(df.withColumn("_bucketed", value.cast("double")))
-            .withColumn(name, F.col(name).cast("int")).drop("_bucketed"))
-
-
-def asof_price(probes: DataFrame, index: DataFrame, amount: str, direction: str,
-               prefix: str) -> DataFrame:
-    """Attach ``<prefix>_price`` and ``<prefix>_key`` by an as-of price lookup.
-
-    See the module notes: an equi-join on a bucket of the amount, then a range filter.
+    Amounts and prices are range-partitioned and sorted together once. Within a
+    partition the last price seen is carried along, upwards and downwards; what
+    a partition lacks at its borders comes from a scan over one row per partition.
     """
-    iv = _intervals(index, direction).transform(materialize)
-    cuts = price_cuts(iv)
-    spread = (iv.transform(in_bucket, F.coalesce("lo", F.lit(-math.inf)), cuts, "_lo_bucket")
-              .transform(in_bucket, F.coalesce("hi", F.lit(math.inf)), cuts, "_hi_bucket")
-              .withColumn("_bucket", F.explode(F.sequence("_lo_bucket", "_hi_bucket"))))
-    x = F.col(amount)
-    lo_ok = (F.col("lo").isNull() | F.when(F.col("lo_closed"), F.col("lo") <= x).otherwise(F.col("lo") < x))
-    hi_ok = (F.col("hi").isNull() | F.when(F.col("hi_closed"), x <= F.col("hi")).otherwise(x < F.col("hi")))
-    keyed = probes.transform(in_bucket, x, cuts, "_probe_bucket")
-    matched = keyed.join(
-        spread.select("_bucket", "lo", "hi", "lo_closed", "hi_closed",
-                      F.col("answer_price").alias(f"{prefix}_price"),
-                      F.col("answer_key").alias(f"{prefix}_key")),
-        (F.col("_probe_bucket") == F.col("_bucket")) & lo_ok & hi_ok, "left")
-    return matched.drop("_probe_bucket", "_bucket", "lo", "hi", "lo_closed", "hi_closed")
+    entry = F.struct("price", "min_key", "max_key")
+    values = (amounts.toDF("amount").where("amount is not null").distinct()
+              .unionByName(index.select(F.col("price").alias("amount"), entry.alias("entry")), allowMissingColumns=True)
+              .groupBy("amount").agg(F.max("entry").alias("entry")))
+    ordered = (values.repartitionByRange("amount").withColumn("part", F.spark_partition_id()).transform(materialize, "price_sweep"))
+    carried = (Window.unboundedPreceding, Window.currentRow)
+    earlier = (Window.unboundedPreceding, -1)
+
+    def last(column: str, order: Column, rows: tuple[int, int], *groups: str) -> Column:
+        return F.last(column, ignorenulls=True).over(Window.partitionBy(*groups).orderBy(order).rowsBetween(*rows))
+
+    ends = ordered.groupBy("part").agg(F.min("entry").alias("lowest"), F.max("entry").alias("highest"))
+    borders = ends.select("part", last("highest", F.asc("part"), earlier).alias("before"),
+                          last("lowest", F.desc("part"), earlier).alias("after"))
+    return (ordered.select("amount", "part", "entry", last("entry", F.asc("amount"), carried, "part").alias("low"),
+                           last("entry", F.desc("amount"), earlier, "part").alias("high"))
+            # One row for each partition.
+            .join(F.broadcast(borders), "part")
+            .select("amount", F.coalesce("low", "before").alias("below"), F.coalesce("entry", "high", "after").alias("at_or_above"),
+                    F.coalesce("high", "after").alias("above")))
 
 
 def first_above(probes: DataFrame, index: DataFrame, amount: str = "amount") -> DataFrame:
     """The cheapest item strictly dearer than ``amount`` (smallest key on ties)."""
-    return asof_price(probes, index, amount, "above", "above")
+    found = price_sweep(probes.select(amount), index).select(F.col("amount").alias("_swept"), "above")
+    return (probes.join(materialize(found, "join_side"), F.col(amount) == F.col("_swept"), "left")
+            .withColumns({"above_price": F.col("above.price"), "above_key": F.col("above.min_key")}).drop("_swept", "above"))
 
 
 def range_extremes(probes: DataFrame, index: DataFrame, low: str = "min_price",
                    high: str = "max_price") -> DataFrame:
     """Cheapest and dearest item with ``low <= price <= high``.
 
-    The cheapest is the first price at or above ``low`` and the dearest the
-    last at or below ``high``; both are dropped when they fall outside the
-    range (empty or reversed ranges), and ties take the smallest key for the
-    cheapest and the largest key for the dearest.
+    The cheapest is the first price at or above ``low`` and the dearest the last
+    at or below ``high``, both from one sweep. They are dropped when nothing lies in
+    the range or it is reversed; ties take the smallest key for the cheapest and
+    the largest key for the dearest.
     """
-    out = asof_price(probes, index, low, "at_or_above", "_lo")
-    out = asof_price(out, index, high, "at_or_below", "_hi")
-    inside_lo = F.col("_lo_price").isNotNull() & F.col(high).isNotNull() & (F.col("_lo_price") <= F.col(high))
-    inside_hi = F.col("_hi_price").isNotNull() & F.col(low).isNotNull() & (F.col("_hi_price") >= F.col(low))
-    return (out.withColumn("cheapest_key", F.when(inside_lo & inside_hi, F.col("_lo_key")))
-            .withColumn("dearest_key", F.when(inside_lo & inside_hi, F.col("_hi_key")))
-            .drop("_lo_price", "_lo_key", "_hi_price", "_hi_key"))
-
-
-# Parts that the distinct prices are dealt to when amounts are split into pairs.
-PAIR_PARTS = 256
+    asked = probes.select(low).union(probes.select(high))
+    found = price_sweep(asked, index).select("amount", "below", "at_or_above").transform(materialize, "join_side")
+    lows = found.select(F.col("amount").alias("_low"), F.col("at_or_above").alias("_first"))
+    highs = found.select(F.col("amount").alias("_high"), F.col("below").alias("_last"))
+    inside = (F.col("_first.price") <= F.col(high)) & (F.col("_last.price") >= F.col(low))
+    return (probes.join(lows, F.col(low) == F.col("_low"), "left").join(highs, F.col(high) == F.col("_high"), "left")
+            .withColumns({"cheapest_key": F.when(inside, F.col("_first.min_key")), "dearest_key": F.when(inside, F.col("_last.max_key"))})
+            .drop("_low", "_first", "_high", "_last"))
+
+
+# Whole amounts that a block of the price histogram spans.
+BLOCK_SPAN = 1024
+# Parts that the blocks are dealt to when their pairs are listed.
+PAIR_PARTS = 16
+
+
+def convolve_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of items per asked sum, for pairs of histogram blocks. An item pairs with itself, too."""
+    for batch in batches:
+        sums: list[int] = []
+        pairs: list[int] = []
+        for row in batch.to_pylist():
+            low, high = np.zeros(BLOCK_SPAN, np.int64), np.zeros(BLOCK_SPAN, np.int64)
+            for counts, side in ((low, row["low"]), (high, row["high"])):
+                for entry in side:
+                    counts[entry["place"]] = entry["items"]
+            found = np.convolve(low, high) * (1 if row["same"] else 2)
+            asked = [s for s in row["asked"] if s - row["base"] < len(found)]
+            sums += asked
+            pairs += found[[s - row["base"] for s in asked]].tolist()
+        yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int64()), pa.array(pairs, pa.int64())], names=["_sum", "_ordered"])
 
 
 def pair_sums(amounts: DataFrame, index: DataFrame) -> DataFrame:
     """Rows (_sum, _pairs): unordered pairs of different items whose prices sum to an amount.
 
     An amount has a row, with zero pairs, also when only one item taken twice
-    reaches it. Both sides hold distinct values only. Each amount meets the
-    prices of up to its half part by part, so that no task holds them all, and
-    the rest of the amount is looked up among the prices.
+    reaches it. Prices and amounts are whole numbers.
+
+    The convolution of the price histogram with itself counts the pairs for every sum at
+    once. It is worked out block by block, and only for pairs of blocks whose
+    sums can reach an asked amount, so the work depends on the blocks in use and
+    not on how many amounts and prices lie in them.
     """
-    lower = index.select(F.pmod(F.hash("price"), F.lit(PAIR_PARTS)).alias("_part"),
-                         F.col("price").alias("_low"), F.col("items").alias("_low_items"))
-    higher = index.select(F.col("price").alias("_high"), F.col("items").alias("_high_items"))
-    asked = amounts.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PAIR_PARTS - 1))))
-    halves = asked.join(lower, "_part").where(F.col("_low") * 2 <= F.col("_sum"))
-    pairs = F.when(F.col("_low") == F.col("_high"), F.expr("_low_items * (_low_items - 1) div 2")).otherwise(
-        F.col("_low_items") * F.col("_high_items"))
-    return (halves.join(higher, F.col("_sum") - F.col("_low") == F.col("_high"))
-            .groupBy("_sum").agg(F.sum(pairs).alias("_pairs")))
+    def block(value: Column) -> Column:
+        return F.floor(value / F.lit(BLOCK_SPAN)).cast("long")
+
+    price = F.col("price").cast("long")
+    blocks = (index.groupBy(block(price).alias("block"))
+              .agg(F.collect_list(F.struct(F.pmod(price, F.lit(BLOCK_SPAN)).alias("place"), "items")).alias("counts"))
+              .transform(materialize, "price_blocks"))
+    total = F.col("_sum").cast("long")
+    # The sums of two blocks reach over two blocks.
+    asked = (amounts.select(total.alias("sum"), F.explode(F.array(block(total), block(total) - 1)).alias("both"))
+             .groupBy("both").agg(F.collect_set("sum").alias("asked")).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PAIR_PARTS - 1)))))
+    low = blocks.select(F.col("block").alias("low_block"), F.col("counts").alias("low"), F.pmod("block", F.lit(PAIR_PARTS)).cast("int").alias("part"))
+    high = blocks.select(F.col("block").alias("high_block"), F.col("counts").alias("high"))
+    pairs = (asked.join(low, "part").where("2 * low_block <= both").join(high, F.col("both") - F.col("low_block") == F.col("high_block"))
+             .select("low", "high", "asked", (F.col("low_block") == F.col("high_block")).alias("same"), (F.col("both") * BLOCK_SPAN).alias("base")))
+    ordered = (pairs.mapInArrow(convolve_blocks, "_sum long, _ordered long").groupBy("_sum").agg(F.sum("_ordered").alias("_ordered"))
+               .where("_ordered > 0"))
+    twice = index.select((price * 2).alias("_twice"), F.col("items").alias("_same"))
+    return (ordered.join(twice, F.col("_sum") == F.col("_twice"), "left")
+            .select("_sum", F.expr("(_ordered - coalesce(_same, 0)) div 2").alias("_pairs")))
 
 
 def promotion_matches(probes: DataFrame, index: DataFrame, amount: str = "amount") -> DataFrame:

@@ -29,8 +29,8 @@ def _feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "laptop_feed")
 
 
-def _maker_names(spark: SparkSession, base_dir: str) -> list[str]:
-    return matching.vocabulary_names(read_table(spark, base_dir, "maker_names"), "Valid_Company")
+def _maker_names(spark: SparkSession, base_dir: str) -> list[str] | DataFrame:
+    return matching.vocabulary(read_table(spark, base_dir, "maker_names"), "Valid_Company")
 
 
 def versions(feed: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def nearest_valid_names(spark: SparkSession, base_dir: str) -> DataFrame:
 def name_correction_ratio(spark: SparkSession, base_dir: str, min_score: float = 50.0) -> DataFrame:
     """Maker names corrected by a 0-100 similarity score, every row kept."""
     feed = _feed(spark, base_dir).select("laptop_ID", "feed_file", "feed_line", "Company")
-    out = matching.correct_names_by_ratio(feed, _maker_names(spark, base_dir), "Company", min_score)
+    out = matching.correct_names_by_ratio(feed, matching.vocabulary_names(read_table(spark, base_dir, "maker_names")), "Company", min_score)
     return out.select("laptop_ID", "feed_file", "feed_line", "Company", "corrected_company", "score")
 
 
@@ -273,7 +273,7 @@ def unknown_maker_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Unknown maker spellings grouped into clusters linked by single edits."""
     feed = _feed(spark, base_dir)
     names = _maker_names(spark, base_dir)
-    counts = (matching.spelling_counts(feed, "Company").where(~F.col("company").isin(names))
+    counts = (matching.unknown(matching.spelling_counts(feed, "Company"), names)
               .withColumnRenamed("company", "spelling"))
     counts = counts.transform(materialize)
     nodes = counts.select("spelling")
@@ -318,9 +318,8 @@ def maker_typo_rates(spark: SparkSession, base_dir: str, max_distance: int = 50)
     corrections = matching.correction_map(feed, names, "Company", max_distance)
     corrected = corrections.groupBy(F.col("corrected").alias("maker")).agg(
         F.sum("row_count").alias("corrected_rows"))
-    exact = (feed.where(F.col("Company").isin(names)).groupBy(F.col("Company").alias("maker"))
-             .agg(F.count(F.lit(1)).alias("exact_rows")))
-    vocab = spark.createDataFrame([(n,) for n in names], "maker string")
+    exact = feed.groupBy(F.col("Company").alias("maker")).agg(F.count(F.lit(1)).alias("exact_rows"))
+    vocab = read_table(spark, base_dir, "maker_names").select(F.col("Valid_Company").alias("maker")).where("maker is not null").distinct()
     out = (vocab.join(exact, "maker", "left").join(corrected, "maker", "left")
            .select("maker", F.coalesce("exact_rows", F.lit(0)).cast("bigint").alias("exact_rows"),
                    F.coalesce("corrected_rows", F.lit(0)).cast("bigint").alias("corrected_rows")))

@@ -94,21 +94,44 @@ def test_asof_matches_brute_force(spark, seed):
         assert got[i] == ((dearer[0][1], dearer[0][0]) if dearer else (None, None))
 
 
-def test_uneven_prices_fill_buckets_evenly(spark):
+def test_uneven_prices(spark):
     # Made-up prices: 5,000 ordinary ones and one item at a billion.
     rows = [(f"{i:05d}", 100 + i, i) for i in range(5000)] + [("99999", 1_000_000_000, 5000)]
     idx = lookup.price_index(catalog(spark, rows))
-    intervals = lookup._intervals(idx, "above")
-    cuts = lookup.price_cuts(intervals)
-    fullest = (lookup.in_bucket(intervals, F.col("answer_price"), cuts, "bucket")
-               .groupBy("bucket").count().agg(F.max("count")).first()[0])
-    assert fullest <= 50
     amounts = [0, 99, 100, 2500, 5098, 5099, 999_999_999, 1_000_000_000]
     above = {r.amount: r.above_price for r in lookup.first_above(probes(spark, amounts), idx).collect()}
     assert above == {0: 100, 99: 100, 100: 101, 2500: 2501, 5098: 5099, 5099: 1_000_000_000,
                      999_999_999: 1_000_000_000, 1_000_000_000: None}
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_sweep_over_many_partitions_matches_brute_force(spark, seed):
+    rnd = random.Random(seed)
+    rows = [(f"{i:04d}", rnd.choice([5, 10_000, rnd.randint(0, 20_000)]), i) for i in range(400)]
+    prices = sorted({p for _, p, _ in rows})
+    amounts = spark.createDataFrame([(a,) for a in [*range(-10, 20_010, 7), 5, None, 5]], "x long")
+    index = lookup.price_index(catalog(spark, rows))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        swept = lookup.price_sweep(amounts, index).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(swept) == len({*range(-10, 20_010, 7), 5, *prices})
+    for row in swept:
+        expected = (max((p for p in prices if p <= row.amount), default=None), min((p for p in prices if p >= row.amount), default=None),
+                    min((p for p in prices if p > row.amount), default=None))
+        assert tuple(entry and entry.price for entry in (row.below, row.at_or_above, row.above)) == expected
+
+
+def test_pair_sums_over_many_blocks(spark):
+    rnd = random.Random(8)
+    rows = [(str(i), rnd.choice([rnd.randint(0, 9000), 1024, 2047, 2048]), i) for i in range(300)]
+    amounts = [2048, 3071, 3072, 4094, 4096, *(rnd.randint(0, 18_000) for _ in range(60))]
+    got = {r.amount: (r.single_count, r.pair_count, r.has_match) for r in lookup.promotion_matches(
+        probes(spark, amounts), lookup.price_index(catalog(spark, rows))).collect()}
+    assert got == {a: brute_promotion([p for _, p, _ in rows], a) for a in amounts}
+
+
 def test_pair_sums_over_a_wide_price_range(spark):
     rows = [("1", 5, 1), ("2", 3_000_000_000, 2), ("3", 5, 3), ("4", 7, 4)]
     got = {r.amount: (r.single_count, r.pair_count, r.has_match) for r in lookup.promotion_matches(
