@@ -34,6 +34,8 @@ SEPARATOR = (0).to_bytes(4, "little")
 
 # A full stop or comma between a letter and white space is a word of its own.
 WORD_END = re.compile(rb"([.,])(?=\s)(?<=[a-z].)")
+# The first bytes of the combining marks U+0300 to U+036F in UTF-8.
+COMBINING = re.compile(rb"[\xcc\xcd]")
 
 
 def split_words(text: str) -> list[bytes]:
@@ -44,7 +46,7 @@ def split_words(text: str) -> list[bytes]:
     and so does one with combining marks: some join small letters only.
     """
     whole = text.encode()
-    return WORD_END.sub(rb" \1", whole if b"<|" in whole or b"\xcc" in whole else whole.lower()).split()
+    return WORD_END.sub(rb" \1", whole if b"<|" in whole or COMBINING.search(whole) else whole.lower()).split()
 
 
 class Run(NamedTuple):
