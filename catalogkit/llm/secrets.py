@@ -22,6 +22,9 @@ from catalogkit.llm.corpus import LOWER, ascii_lower, table, unused_name
 from catalogkit.operators.common import materialize
 
 
+# Spans of secrets that are sent to every task, with their texts' keys about 150 bytes
+# each; more of them are joined by a shuffle.
+SENT_SPANS = 500_000
 # Stands for anything in the texts that an expression may match.
 GAP = "\0"
 # Alternatives of an expression that are told apart; more of them become a gap.
@@ -211,10 +214,12 @@ def secret_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def mask_documents(docs: DataFrame, text_col: str = "text", rules: tuple[SecretRule, ...] = RULES) -> DataFrame:
     """``docs`` with every secret in its texts replaced by its kind; null texts stay null."""
     name = unused_name(docs, "found_secrets")
-    # Few texts hold secrets. Stored, their keys are known to be small and the texts stay where they are.
     found = (find_secrets(docs.select(F.lit(None).alias("id"), F.col(f"`{text_col}`").alias("body")), "id", "body", rules)
              .where(F.size("secrets") > 0).dropDuplicates(["text_key"]).select(F.struct("text_key", "secrets").alias(name))
              .transform(materialize, "found_secrets"))
+    # Few texts hold secrets. Sent to every task, they leave all texts where they are.
+    if (found.agg(F.sum(F.size(f"{name}.secrets"))).first()[0] or 0) <= SENT_SPANS:
+        found = F.broadcast(found)
     text = F.col(f"`{text_col}`")
     masked = F.when(F.col(name).isNull(), text).otherwise(mask_secrets(text, F.col(f"{name}.secrets")))
     return (docs.join(found, F.md5(text.cast("binary")) == F.col(f"{name}.text_key"), "left")
