@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from catalogkit.operators import matching
+from catalogkit.plans import feed
 
 VOCAB = ["Acer", "Dell", "HP", "LG", "Lenovo", "Razer"]
 
@@ -92,3 +93,11 @@ def test_long_chains_of_single_edits_are_one_component(spark):
     nodes = spark.createDataFrame([("x" * n,) for n in range(1, 131)] + [("abc",)], "spelling string")
     labels = matching.connected_components(nodes, matching.single_edit_links(nodes))
     assert {r.label: r["count"] for r in labels.groupBy("label").count().collect()} == {"x": 130, "abc": 1}
+
+
+def test_typo_rates_of_makers(spark, tmp_path):
+    # Made-up rows: Dell twice exactly and once misspelled, HP only misspelled, LG never.
+    company_rows(spark, ["Dell", "Dell", "Delk", "HQ", "hP", "HQ", None]).write.parquet(f"{tmp_path}/laptop_feed.parquet")
+    spark.createDataFrame([("Dell",), ("HP",), ("LG",)], "Valid_Company string").write.parquet(f"{tmp_path}/maker_names.parquet")
+    found = {r.maker: (r.exact_rows, r.corrected_rows, r.typo_share) for r in feed.maker_typo_rates(spark, str(tmp_path)).collect()}
+    assert found == {"Dell": (2, 1, 1 / 3), "HP": (0, 3, 1.0), "LG": (0, 0, None)}

@@ -7,6 +7,8 @@ from collections import Counter
 
 from catalogkit.functions.tags import tag_list
 from catalogkit.operators import topics
+from catalogkit.plans.topics import posts_ingest
+from catalogkit.sources.tables import POSTS_SCHEMA
 
 
 def test_tag_list(spark):
@@ -26,3 +28,18 @@ def test_itemsets_and_rules_match_brute_force(spark):
              for r in topics.association_rules(df, 0.4, 0.2).collect()}
     assert rules[(("b",), "a")] == (1.0, 1.0 / (3 / 5))
     assert rules[(("a",), "b")][0] == 2 / 3
+
+
+def test_posts_are_taken_in_once(spark, tmp_path):
+    # Made-up posts: one extracted twice, one changed between two extractions.
+    def post(post_id, tags, title):
+        return {"post_id": post_id, "tags": tags, "title": title, "post_type_id": 1, "body": "text"}
+
+    rows = [post(1, "<b><a><b>", "x"), post(1, "<b><a><b>", "x"), post(2, "", None), post(2, "", "y"), post(3, None, "<a>")]
+    spark.createDataFrame([tuple(r.get(c) for c in POSTS_SCHEMA.names) for r in rows], POSTS_SCHEMA).write.parquet(f"{tmp_path}/posts.parquet")
+    found = posts_ingest(spark, str(tmp_path), f"{tmp_path}/out")
+    assert [(f.name, f.dataType.simpleString()) for f in found.schema] == [
+        (f.name, "array<string>" if f.name == "tags" else f.dataType.simpleString()) for f in POSTS_SCHEMA]
+    assert sorted(((r.post_id, r.tags, r.title) for r in found.collect()), key=str) == [
+        (1, ["b", "a"], "x"), (2, [], None), (2, [], "y"), (3, None, "<a>")]
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 4
