@@ -41,5 +41,5 @@ def test_posts_are_taken_in_once(spark, tmp_path):
     assert [(f.name, f.dataType.simpleString()) for f in found.schema] == [
         (f.name, "array<string>" if f.name == "tags" else f.dataType.simpleString()) for f in POSTS_SCHEMA]
     assert sorted(((r.post_id, r.tags, r.title) for r in found.collect()), key=str) == [
-        (1, ["b", "a"], "x"), (2, [], None), (2, [], "y"), (3, None, "<a>")]
+        (1, ["b", "a"], "x"), (2, [], "y"), (2, [], None), (3, None, "<a>")]
     assert spark.read.parquet(f"{tmp_path}/out").count() == 4
