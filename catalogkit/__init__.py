@@ -7,7 +7,7 @@ code runs on a laptop in local mode and on a cluster over the full catalog.
 Layout:
 
 * ``sources``   reading and writing tables: declared-schema CSV, a versioned
-  table store with atomic commits, JDBC helpers.
+  tables published in whole parts, JDBC helpers.
 * ``functions`` column expressions: unit parsing, text splitting, keyed hashes,
   tag lists.
 * ``operators`` DataFrame-to-DataFrame operators: cleaning, name matching,

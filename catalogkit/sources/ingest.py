@@ -3,14 +3,15 @@
 The raw table is Parquet partitioned by ``received_date``. A manifest table
 in the same folder lists every file already taken in; a run reads only the
 files missing from it, appends the new lines, sets unreadable lines aside in a
-quarantine table and then commits the manifest. If a run dies before the
-manifest commit, the next run reads those files again but stores nothing twice:
+quarantine table and then adds the files to the manifest. If a run dies before
+that, the next run reads those files again but stores nothing twice:
 lines already in the raw table are skipped by key, and unreadable lines by
 their file, since those of a file are set aside all at once.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,15 +19,23 @@ from catalogkit.operators.common import materialize
 from catalogkit.sources import feed_csv, fs, store
 
 
-def landing_files(spark: SparkSession, landing: str) -> list[str]:
-    """Every data file under the landing path or glob (file names only, no reads)."""
+def new_files(spark: SparkSession, landing: str, raw_root: str) -> list[str]:
+    """The files under the landing path or glob that the manifest lacks.
+
+    Spark lists the files without reading them and leaves out the known ones, so
+    only the new names reach the caller, however long the history is.
+    """
     try:
-        files = spark.read.format("text").load(landing).inputFiles()
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+        listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(landing)
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
             return []
         raise
-    return sorted(files)
+    files = listed.select(F.col("path").alias("file"))
+    taken = store.read_parts(spark, raw_root, "manifest")
+    if taken is not None:
+        files = files.join(taken, "file", "left_anti")
+    return sorted(r.file for r in files.collect())
 
 
 def ingest_drops(spark: SparkSession, landing: str, raw_root: str,
@@ -39,14 +48,11 @@ def ingest_drops(spark: SparkSession, landing: str, raw_root: str,
     """
     raw_root = raw_root.rstrip("/")
     data_dir = f"{raw_root}/data"
-    taken = set()
-    if store.table_exists(spark, raw_root, "manifest"):
-        taken = {r[0] for r in store.read_table(spark, raw_root, "manifest").select("file").collect()}
-    new_files = [f for f in landing_files(spark, landing) if f not in taken]
-    if not new_files:
+    files = new_files(spark, landing, raw_root)
+    if not files:
         return {"files": 0, "appended": 0, "quarantined": 0}
     groups: dict[str, list[str]] = {}
-    for f in new_files:
+    for f in files:
         enc = next((e for frag, e in (encodings or {}).items() if frag in f), "UTF-8")
         groups.setdefault(enc, []).append(f)
     lines = None
@@ -64,19 +70,21 @@ def ingest_drops(spark: SparkSession, landing: str, raw_root: str,
     fresh.write.mode("append").partitionBy("received_date").parquet(data_dir)
     quarantined = bad.count()
     if quarantined:
-        store.append_delta(bad, raw_root, "quarantine", store.last_batch(spark, raw_root, "quarantine") + 1)
-    manifest = spark.createDataFrame([(f,) for f in new_files], "file string").withColumn(
-        "ingested_at", F.current_timestamp())
-    if store.table_exists(spark, raw_root, "manifest"):
-        manifest = store.read_table(spark, raw_root, "manifest").unionByName(manifest)
-    store.write_version(manifest, raw_root, "manifest", {"operation": "ingest"})
-    return {"files": len(new_files), "appended": appended, "quarantined": quarantined}
+        _add(bad, raw_root, "quarantine")
+    _add(spark.createDataFrame([(f,) for f in files], "file string").withColumn("ingested_at", F.current_timestamp()),
+         raw_root, "manifest")
+    return {"files": len(files), "appended": appended, "quarantined": quarantined}
+
+
+def _add(rows: DataFrame, raw_root: str, table: str) -> None:
+    last = store.current_part(rows.sparkSession, raw_root, table)
+    if not store.add_part(rows, raw_root, table, 0 if last is None else last + 1):
+        raise RuntimeError(f"another run has just added to {table!r}; repeat this one")
 
 
 def read_quarantine(spark: SparkSession, raw_root: str) -> DataFrame | None:
     """Every quarantined line, with the run or micro-batch that set it aside."""
-    deltas = store.committed_deltas(spark, raw_root.rstrip("/"), "quarantine")
-    return spark.read.parquet(*[p for _, p in deltas]) if deltas else None
+    return store.read_parts(spark, raw_root, "quarantine")
 
 
 def read_raw(spark: SparkSession, raw_root: str) -> DataFrame:

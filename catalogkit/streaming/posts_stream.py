@@ -10,7 +10,7 @@ from catalogkit.functions.tags import tag_list
 from catalogkit.functions.timeconv import instant_to_ntz, ntz_to_instant
 from catalogkit.sources.tables import POSTS_SCHEMA
 from catalogkit.sources import store
-from catalogkit.streaming.feed_stream import run, upsert_batch
+from catalogkit.streaming.feed_stream import newest_rows, run
 
 
 def stream_posts(spark: SparkSession, landing: str) -> DataFrame:
@@ -20,7 +20,7 @@ def stream_posts(spark: SparkSession, landing: str) -> DataFrame:
 
 def daily_tag_counts_stream(spark: SparkSession, landing: str, root: str, checkpoint: str,
                             table: str = "daily_tag_counts", trigger: dict | None = None) -> None:
-    """Questions per (day, tag), kept in a keyed table merged on read.
+    """Questions per (day, tag); each batch adds the counts that changed.
 
     A post extracted twice is the same row twice; rows are dropped as repeats
     by a hash of the whole row within a one-day watermark on ``created_at``,
@@ -37,11 +37,11 @@ def daily_tag_counts_stream(spark: SparkSession, landing: str, root: str, checkp
                .select(F.to_date(instant_to_ntz(F.col("w.start"))).alias("day"), "tag", "questions"))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch, batch_id, root, table, ["day", "tag"])
+        store.add_part(batch, root, table, batch_id)
 
     run(counted.writeStream.outputMode("update").foreachBatch(each_batch), checkpoint, trigger)
 
 
 def read_daily_tag_counts(spark: SparkSession, root: str, table: str = "daily_tag_counts") -> DataFrame:
-    """Questions per (day, tag) as of the last merged batch."""
-    return store.read_merged(spark, root, table, ["day", "tag"])
+    """Questions per (day, tag) as of the last batch."""
+    return newest_rows(spark, root, table, ["day", "tag"])

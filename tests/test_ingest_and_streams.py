@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from catalogkit.sources import ingest
+from catalogkit.sources import ingest, store
 from catalogkit.streaming import feed_stream
 
 HEADER = ("laptop_ID,Company,Product,TypeName,Inches,ScreenResolution,Cpu,Ram,Memory,Gpu,OpSys,Weight,"
@@ -55,8 +55,9 @@ def test_killed_ingest_neither_loses_nor_repeats_lines(spark, monkeypatch):
     # Made-up drops; the first one has no readable line.
     bad = "{0},Dell,X,Notebook,not-a-number,1x1,c,8GB,m,g,o,2kg,5,s1/{0}.csv,1,2026-01-01T10:00:00,2026-01-01T12:00:00\n"
     write(f"{landing}/w1/part-0.csv", HEADER + bad.format(1))
+    add_part = ingest.store.add_part
     with monkeypatch.context() as broken:
-        broken.setattr(ingest.store, "write_version", lambda *a, **k: 1 / 0)
+        broken.setattr(ingest.store, "add_part", lambda df, root, table, n: table == "manifest" and 1 / 0 or add_part(df, root, table, n))
         with pytest.raises(ZeroDivisionError):
             ingest.ingest_drops(spark, f"{landing}/*", raw)
     write(f"{landing}/w2/part-0.csv", HEADER + bad.format(2)
@@ -101,3 +102,20 @@ def test_hourly_listings_leave_out_late_rows(spark):
     got = sorted((str(r.window_start), r.TypeName, r.listings)
                  for r in feed_stream.read_hourly_listings(spark, f"{root}/tables").collect())
     assert got == [("2026-01-05 10:00:00", "Notebook", 2), ("2026-01-05 11:00:00", "Gaming", 1)]
+
+
+def test_keyed_streams_keep_unreadable_lines(spark):
+    root = tempfile.mkdtemp(prefix="unreadable-test-")
+    landing = f"{root}/landing"
+    # A made-up drop with one good line and one whose size is no number.
+    write(f"{landing}/w1/part-0.csv", HEADER
+          + line(1, "Dell", 900, "s/a.csv", 1, "2026-01-05T10:15:00", "2026-01-05T12:00:00")
+          + "2,Dell,X,Notebook,not-a-number,1x1,c,8GB,m,g,o,2kg,5,s/a.csv,2,2026-01-05T10:15:00,2026-01-05T12:00:00\n")
+    jobs = {"feed_latest": feed_stream.latest_stream, "price_alerts": feed_stream.price_drop_stream,
+            "hourly_listings": feed_stream.hourly_listings_stream}
+    for table, job in jobs.items():
+        job(spark, f"{landing}/*", f"{root}/tables", f"{root}/ck_{table}")
+        job(spark, f"{landing}/*", f"{root}/tables", f"{root}/ck_{table}")
+        kept = store.read_parts(spark, f"{root}/tables", f"{table}_unreadable").collect()
+        assert len(kept) == 1 and "not-a-number" in kept[0].line
+    assert [r.laptop_ID for r in feed_stream.read_latest(spark, f"{root}/tables").collect()] == [1]
