@@ -81,7 +81,7 @@ def reject_reason() -> Column:
 def catalog_rows(records: DataFrame) -> DataFrame:
     """Records in the catalog's declared columns and types; empty fields are NULL."""
     typed = [F.nullif(field(c), F.lit("")).try_cast(t).alias(c) for c, t in DECLARED_TYPES.items()]
-    return records.select(*typed, "feed_file", F.col("record_no").alias("feed_line"))
+    return records.select(*typed, "feed_file", F.col("record_no").alias("feed_line"), "drop_id")
 
 
 def schema_drift(records: DataFrame) -> DataFrame:

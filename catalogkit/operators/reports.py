@@ -21,13 +21,13 @@ DIMENSION_DETAIL_COLUMNS = ["cpu_brand", "cpu_model", "cpu_speed", "gpu_brand",
 DETAIL_COLUMNS = FACT_DETAIL_COLUMNS + DIMENSION_DETAIL_COLUMNS
 
 
-def star_detail(laptop: DataFrame, cpu: DataFrame, gpu: DataFrame, screen: DataFrame) -> DataFrame:
-    """The laptop detail: the fact inner-joined to its three dimensions on ids."""
+def star_detail(laptop: DataFrame, cpu: DataFrame, gpu: DataFrame, screen: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """The laptop detail: the fact, with its columns ``keep`` too, inner-joined to its three dimensions on ids."""
     cpu_side = cpu.select("cpu_id", "cpu_brand", "cpu_model", "cpu_speed")
     gpu_side = gpu.select("gpu_id", "gpu_brand", "gpu_model")
     screen_side = screen.select("screen_id", "screen_size", "screen_type")
     return (laptop.join(cpu_side, "cpu_id").join(gpu_side, "gpu_id").join(screen_side, "screen_id")
-            .select(*DETAIL_COLUMNS))
+            .select(*DETAIL_COLUMNS, *(keep or [])))
 
 
 def average_by_group(df: DataFrame, group: list[str] | str, value: str, name: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from catalogkit.functions.tags import tag_list
 from catalogkit.functions.timeconv import ntz_diff_micros
-from catalogkit.operators.common import materialize
+from catalogkit.operators.common import attach_summary, materialize
 from catalogkit.operators.reports import top_n_per_group
 
 QUESTION, ANSWER = 1, 2
@@ -172,3 +172,39 @@ def popular_questions(posts: DataFrame, n: int = 10) -> DataFrame:
     return top.join(best, "post_id", "left").select(
         "tag", "position", "post_id", "title", "view_count", "score",
         (-F.col("best.id")).alias("best_answer_id"), F.col("best.score").alias("best_answer_score"))
+
+
+# Longest runs of letters and decimal digits of any script.
+WORD_PATTERN = r"[\p{L}\p{Nd}]+"
+
+
+def question_words() -> Column:
+    """The lower-cased words of a post's title and body, each once; HTML tags in the body are no words."""
+    text = F.concat_ws(" ", "title", F.regexp_replace("body", "<[^>]*>", " "))
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(WORD_PATTERN), 0), F.lower))
+
+
+def typical_words(posts: DataFrame, n: int = 10) -> DataFrame:
+    """Each tag's ``n`` most typical words: tag, position, word, questions, score.
+
+    A word is typical of a tag when its share of the tag's questions is greater than
+    its share of all questions; ``score`` is the chi-squared statistic of the two.
+    Only tags and words are shuffled, not the texts, and pairs are counted within tasks first.
+    """
+    # Repeated rows are dropped by their hash, as in ``distinct_posts``.
+    q = (posts.where(F.col("post_type_id") == QUESTION)
+         .select(tag_list("tags").alias("tag_list"), question_words().alias("words"), row_hash(posts).alias("_row_hash"))
+         .distinct().transform(materialize, "question_words"))
+    count = F.count(F.lit(1))
+    # Doubles, as products of such counts can exceed 64 bits.
+    total = F.lit(float(q.count()))
+    tags = question_tags(q).groupBy("tag").agg(count.cast("double").alias("tagged"))
+    words = q.select(F.explode("words").alias("word")).groupBy("word").agg(count.cast("double").alias("with_word"))
+    pairs = question_tags(q, "words").select("tag", F.explode("words").alias("word")).groupBy("tag", "word").agg(count.alias("questions"))
+    excess = total * F.col("questions") - F.col("tagged") * F.col("with_word")
+    score = total * excess * excess / (F.col("tagged") * F.col("with_word") * (total - F.col("tagged")) * (total - F.col("with_word")))
+    scored = (attach_summary(attach_summary(pairs, tags, ["tag"]), words, ["word"])
+              .where(excess > 0).withColumn("score", score))
+    best = Window.partitionBy("tag").orderBy(F.col("score").desc(), "word")
+    return (scored.withColumn("position", F.row_number().over(best)).where(F.col("position") <= n)
+            .select("tag", "position", "word", "questions", "score"))

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from catalogkit.operators import raw_drops
+from catalogkit.operators import matching, raw_drops, reports, star
 from catalogkit.operators.common import materialize
+from catalogkit.plans import etl
 from catalogkit.session import scratch_path
+from catalogkit.sources import store
 from catalogkit.sources.tables import read_table
 
 
@@ -42,3 +47,30 @@ def csv_load_inferred(spark: SparkSession, base_dir: str, out_dir: str | None =
     (raw_drops.typed_records(records, schema).write.mode("errorifexists")
      .parquet(out_dir or scratch_path(spark, "inferred_catalog")))
     return columns
+
+
+def monthly_drop_load(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Load the month's raw CSV files into the warehouse and list every laptop inserted or changed.
+
+    Unreadable records and rejected laptops are set aside under ``root`` with their
+    reasons, and the warehouse stands there too. Loading the same files again
+    lists nothing.
+    """
+    root = (root or scratch_path(spark, "monthly_load")).rstrip("/")
+    run = f"{root}/drops-{uuid.uuid4().hex}"
+    raw_drop_quarantine(spark, base_dir, run)
+    arrived = read_table(spark, base_dir, "csv_drops").select("drop_id", "received_at").distinct()
+    rows = spark.read.parquet(f"{run}/raw_catalog").join(materialize(arrived, "join_side"), "drop_id")
+    etl.ensure_warehouse(spark, base_dir, root)
+    before = store.read_table(spark, root, "laptop")
+    order = (*star.VERSION_ORDER, "drop_id")
+    names = matching.vocabulary(read_table(spark, base_dir, "maker_names"))
+    tables = etl.load_star(spark, base_dir, root, etl.atomized_catalog(rows, names, keep=list(order)), order)
+    known = before.select("laptop_id", F.struct(*star.FACT_COLUMNS).alias("old"))
+    loaded = (tables["laptop"].join(known, "laptop_id", "left")
+              .where(~F.struct(*star.FACT_COLUMNS).eqNullSafe(F.col("old")))
+              .withColumns({"action": F.when(F.col("old").isNull(), "inserted").otherwise("changed"),
+                            "previous_price": F.col("old.price")}))
+    detail = reports.star_detail(loaded, tables["cpu"], tables["gpu"], tables["screen_resolution"], ["action", "previous_price"])
+    return detail.select("laptop_id", "action", "previous_price", "company", "product", "type_name", "inches", "opsys", "ram", "memory",
+                         "weight_kg", "price", *reports.DIMENSION_DETAIL_COLUMNS)

@@ -138,3 +138,25 @@ FROM top LEFT JOIN a ON a.parent_id = top.post_id
 def popular_questions_by_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten most viewed questions of each topic with their best answer."""
     return topics.popular_questions(_posts(spark, base_dir))
+
+
+TOPIC_KEYWORDS_SQL = """
+WITH q AS (SELECT DISTINCT * FROM posts WHERE post_type_id = 1),
+n AS (SELECT row_number() OVER () AS id, tags, concat_ws(' ', title, regexp_replace(body, '<[^>]*>', ' ', 'g')) AS text FROM q),
+w AS (SELECT DISTINCT id, lower(unnest(regexp_extract_all(text, '[\\p{L}\\p{Nd}]+'))) AS word FROM n),
+t AS (SELECT DISTINCT id, unnest(regexp_extract_all(tags, '<([^<>]*)>', 1)) AS tag FROM n),
+nw AS (SELECT word, CAST(count(*) AS DOUBLE) AS w FROM w GROUP BY word),
+nt AS (SELECT tag, CAST(count(*) AS DOUBLE) AS t FROM t GROUP BY tag),
+b AS (SELECT tag, word, count(*) AS questions FROM t JOIN w USING (id) GROUP BY tag, word),
+s AS (
+  SELECT tag, word, questions, n * (questions * n - t * w) * (questions * n - t * w) / (t * w * (n - t) * (n - w)) AS score
+  FROM b JOIN nt USING (tag) JOIN nw USING (word), (SELECT CAST(count(*) AS DOUBLE) AS n FROM q) WHERE questions * n > t * w
+)
+SELECT tag, CAST(row_number() OVER (PARTITION BY tag ORDER BY score DESC, word) AS INTEGER) AS position, word, questions, score
+FROM s QUALIFY position <= 10
+"""
+
+
+def topic_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten words most typical of each topic's questions, compared with all questions."""
+    return topics.typical_words(_posts(spark, base_dir))

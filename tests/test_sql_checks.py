@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from catalogkit.plans import feed, lookups, topics, warehouse
+from catalogkit.plans import feed, lookups, prices, topics, warehouse
 from tests.conftest import duck_for
 from tests.frames import assert_same_rows
 
@@ -34,7 +34,8 @@ CASES = [
     (topics, "answer_latency_by_topic"), (topics, "approx_top_tags"),
     (feed, "feed_null_counts"), (feed, "feed_duplicate_report"), (warehouse, "laptop_price_vs_type_average"),
     (feed, "outlier_limits_comparison"), (feed, "laptop_price_history"), (warehouse, "best_value_laptops"),
-    (topics, "popular_questions_by_topic"),
+    (topics, "popular_questions_by_topic"), (topics, "topic_keywords"),
+    (prices, "laptop_price_index"), (prices, "peer_price_outliers"),
 ]
 
 SETS = ["sf0.01", "odd"]
