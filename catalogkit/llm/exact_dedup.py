@@ -4,14 +4,16 @@ Texts can only be equal if their lengths agree, then the hashes of their first
 characters, then the hashes of all of their content. Each step costs more than
 the one before and runs only for rows that the previous one left in a group:
 
-1. one scan takes each text's length and the hash of its prefix and marks the
-   (length, prefix) groups with two rows or more;
-2. a second scan hashes the whole content of the rows in marked groups;
-3. rows with the same content hash form a group.
+1. rows whose length no other row has are told apart;
+2. of the rest, those whose prefix hash no other row of that length has;
+3. a second scan hashes the whole content of the rows still in a group, and
+   rows with the same content hash are copies.
 
-The marks travel as a bit table of a fixed number of bits, so every task can
-hold them whatever the size of the corpus, and no text is ever shuffled. Two
-groups may share a bit; that costs a full hash and changes no result.
+Reading a text costs more than hashing its first characters, so one scan stores
+lengths and prefix hashes for the first two steps. The groups left after them are marked
+in a bit table, so no text is ever shuffled. Two groups may share a bit; that
+costs a full hash and changes no result. The table has 16 bits for each row, up to
+2**28 bits: above some 100 million rows more and more texts are hashed in full.
 """
 
 from __future__ import annotations
@@ -23,12 +25,12 @@ from catalogkit.llm.corpus import ascii_lower, table
 from catalogkit.operators.common import materialize
 
 PREFIX_CHARS = 200
-# 2**22 bits are 65,536 rows of 64 bits: about 1 MB in each task.
-MARK_BITS = 22
+# 2**28 bits are at most 4 million rows of 64 bits, some 100 MB on each executor.
+MOST_MARK_BITS = 28
 
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                     every_digest: bool = False, mark_bits: int = MARK_BITS) -> DataFrame:
+                     every_digest: bool = False, most_mark_bits: int = MOST_MARK_BITS) -> DataFrame:
     """One row per row of ``docs``: id, keep_id, group_size, kept, text_sha256.
 
     Texts are equal when they are identical after lower-casing A-Z; null counts
@@ -43,10 +45,14 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("body"))
     content = ascii_lower(F.col("body"))
-    bit = F.pmod(F.xxhash64(F.octet_length("body"), ascii_lower(F.substring("body", 1, PREFIX_CHARS))),
-                 F.lit(1 << mark_bits))
-    rows = rows.withColumn("bit", bit)
-    marks = (rows.groupBy("bit").count().where("count > 1")
+    length, prefix = F.octet_length("body"), F.xxhash64(ascii_lower(F.substring("body", 1, PREFIX_CHARS)))
+    outlines = rows.select(length.alias("length"), prefix.alias("prefix")).transform(materialize, "text_outlines")
+    mark_bits = min(most_mark_bits, 4 + outlines.count().bit_length())
+    shared_lengths = outlines.groupBy("length").count().where("count > 1").select("length").transform(materialize, "shared_lengths")
+    rows = rows.withColumn("bit", F.pmod(F.xxhash64(length, prefix), F.lit(1 << mark_bits)))
+    marks = (outlines.join(shared_lengths, "length", "left_semi")
+             .groupBy("length", "prefix").count().where("count > 1")
+             .select(F.pmod(F.xxhash64("length", "prefix"), F.lit(1 << mark_bits)).alias("bit"))
              .groupBy(F.shiftright("bit", 6).alias("word"))
              .agg(F.bit_or(F.expr("shiftleft(1L, int(bit & 63))")).alias("marked")))
     crowded = F.expr("coalesce(shiftright(marked, int(bit & 63)) & 1, 0) = 1")
