@@ -50,15 +50,22 @@ def price_rank(df: DataFrame, group: str = "company", price: str = "price",
                name: str = "price_rank") -> DataFrame:
     """``rank()`` of price, dearest first, within each group, on every row.
 
-    rank = 1 + rows of the same group with a strictly higher price. It is
-    computed on the per-(group, price) counts: a running total over the
-    distinct prices of each group, joined back to the rows on (group, price).
+    rank = 1 + rows of the same group with a strictly higher price. The rows are
+    counted per (group, price) and these counts are range-partitioned, so a group
+    with very many prices lies in several partitions. Each partition adds up the
+    rows above a price, and a sum over one row per group and partition adds those
+    of the partitions before it.
     """
-    per_price = df.groupBy(group, price).agg(F.count(F.lit(1)).alias("_at_price"))
-    higher = Window.partitionBy(group).orderBy(F.col(price).desc()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    ranks = per_price.select(
-        group, price, (F.coalesce(F.sum("_at_price").over(higher), F.lit(0)) + 1).cast("int").alias(name))
+    per_price = (df.groupBy(group, price).agg(F.count(F.lit(1)).alias("_at_price"))
+                 .repartitionByRange(F.col(group), F.col(price).desc())
+                 .withColumn("_part", F.spark_partition_id()).transform(materialize, "price_counts"))
+    earlier = (Window.unboundedPreceding, -1)
+    parts = per_price.groupBy(group, "_part").agg(F.sum("_at_price").alias("_in_part"))
+    before = parts.select(group, "_part", F.sum("_in_part").over(
+        Window.partitionBy(group).orderBy("_part").rowsBetween(*earlier)).alias("_before"))
+    above = F.sum("_at_price").over(Window.partitionBy(group, "_part").orderBy(F.col(price).desc()).rowsBetween(*earlier))
+    ranks = attach_summary(per_price.withColumn("_above", above), before, [group, "_part"]).select(
+        group, price, (F.coalesce("_above", F.lit(0)) + F.coalesce("_before", F.lit(0)) + 1).cast("int").alias(name))
     return attach_summary(df, ranks, [group, price])
 
 

@@ -7,7 +7,10 @@ from the ``<a><b>`` text of a question, each name once.
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,28 +84,87 @@ def baskets(q: DataFrame) -> DataFrame:
     return q.where(F.col("tags").isNotNull()).select(F.col("tag_list").alias("items"))
 
 
-def fit_itemsets(basket_df: DataFrame, min_support: float, min_confidence: float = 0.0):
-    """Fit Spark's parallel FP-Growth on the baskets (same sets as Apriori)."""
-    return FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(basket_df)
+# Most (basket, item) pairs that one task mines.
+PAIRS_PER_TASK = 500_000
+
 
+def frequent_in_task(batches: Iterator[pd.DataFrame], min_support: float) -> Iterator[pd.DataFrame]:
+    """The sets on at least ``min_support`` of a task's baskets, each with its rarest item there.
 
-def frequent_sets(basket_df: DataFrame, min_support: float = 0.005) -> DataFrame:
-    """Every tag set on at least ``min_support`` of the baskets, with its support."""
-    n = basket_df.count()
-    model = fit_itemsets(basket_df, min_support)
-    return model.freqItemsets.select(
-        F.array_sort("items").alias("items"), F.size("items").cast("int").alias("item_count"),
-        F.col("freq").cast("bigint").alias("basket_count"),
-        (F.col("freq") / F.lit(float(n))).alias("support"))
+    ``batches`` have a row (basket, basket_count, item) for each item of a basket.
+    """
+    frames = list(batches)
+    if not frames:
+        return
+    pairs = pd.concat(frames)
+    baskets, first = np.unique(pairs["basket"], return_index=True)
+    weights = pairs["basket_count"].to_numpy()[first].astype(float)
+    # Slightly lower, so that rounding loses no set that just reaches the share.
+    least = min_support * weights.sum() * (1 - 1e-9)
+    codes, names = pd.factorize(pairs["item"])
+    rarest_first = np.argsort(np.bincount(codes, pairs["basket_count"]), kind="stable")
+    names, codes = names[rarest_first], np.argsort(rarest_first)[codes]
+    found = []
+
+    def extend(chosen: list[str], rows: np.ndarray, codes: np.ndarray) -> None:
+        """Adds each frequent item to ``chosen``; ``rows`` and ``codes`` are the pairs that its baskets still offer."""
+        counts = np.bincount(codes, weights[rows])
+        offered = counts[codes] >= least
+        rows, codes = rows[offered], codes[offered]
+        for code in np.unique(codes):
+            found.append([*chosen, names[code]])
+            holds = np.zeros(len(weights), dtype=bool)
+            holds[rows[codes == code]] = True
+            rest = holds[rows] & (codes > code)
+            if rest.any():
+                extend(found[-1], rows[rest], codes[rest])
+
+    extend([], np.searchsorted(baskets, pairs["basket"]), codes)
+    yield pd.DataFrame({"items": found, "rarest": [items[0] for items in found]})
+
+
+def frequent_sets(basket_df: DataFrame, min_support: float = 0.005, pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
+    """Every tag set on at least ``min_support`` of the baskets, with its support.
+
+    Equal baskets are stored as one row with their number. A set that reaches the
+    share overall reaches it in some task's part of them, so each task lists the sets
+    frequent in its part, and a second pass counts the listed sets over all
+    baskets. A set is looked up by its rarest item, so an item on a third of the
+    baskets meets few sets. Empty baskets count in the shares; without any basket
+    there is no set. The parts should hold many times ``1 / min_support`` baskets, or
+    rare sets are listed, too.
+    """
+    counted = (basket_df.groupBy(F.array_sort("items").alias("items")).agg(F.count(F.lit(1)).alias("basket_count"))
+               .transform(materialize, "baskets"))
+    total, pairs = counted.agg(F.coalesce(F.sum("basket_count"), F.lit(0)), F.coalesce(F.sum(F.size("items")), F.lit(0))).first()
+    parts = counted.repartition(pairs // pairs_per_task + 1, "items").withColumn("basket", F.monotonically_increasing_id())
+    listed = (parts.select("basket", "basket_count", F.explode("items").alias("item"))
+              .mapInPandas(lambda batches: frequent_in_task(batches, min_support), "items array<string>, rarest string")
+              .groupBy(F.array_sort("items").alias("set")).agg(F.min("rarest").alias("item"))
+              .transform(materialize, "listed_sets"))
+    held = (counted.select("items", "basket_count", F.explode("items").alias("item")).join(listed, "item")
+            .where(F.size(F.array_except("set", "items")) == 0))
+    return (held.groupBy(F.col("set").alias("items")).agg(F.sum("basket_count").alias("basket_count"))
+            .where(F.col("basket_count") >= F.lit(min_support * total))
+            .select("items", F.size("items").cast("int").alias("item_count"), "basket_count",
+                    (F.col("basket_count") / F.lit(float(total))).alias("support")))
 
 
 def association_rules(basket_df: DataFrame, min_support: float = 0.005,
                       min_confidence: float = 0.2) -> DataFrame:
-    """Rules 'A implies c' with support, confidence and lift from the frequent sets."""
-    model = fit_itemsets(basket_df, min_support, min_confidence)
-    return model.associationRules.select(
-        F.array_sort("antecedent").alias("antecedent"), F.col("consequent")[0].alias("consequent"),
-        "support", "confidence", "lift")
+    """Rules 'A implies c' with support, confidence and lift from the frequent sets.
+
+    Every part of a frequent set is frequent, so the counts of A and c stand in the same table.
+    """
+    sets = frequent_sets(basket_df, min_support).transform(materialize, "frequent_sets")
+    rules = (sets.where("item_count > 1").select("items", "basket_count", "support", F.explode("items").alias("consequent"))
+             .withColumn("antecedent", F.array_except("items", F.array("consequent"))))
+    given = sets.select(F.col("items").alias("antecedent"), F.col("basket_count").alias("given_count"))
+    single = sets.where("item_count = 1").select(F.col("items")[0].alias("consequent"), F.col("support").alias("usual"))
+    return (rules.join(given, "antecedent").join(single, "consequent")
+            .withColumn("confidence", F.col("basket_count") / F.col("given_count"))
+            .where(F.col("confidence") >= min_confidence)
+            .select("antecedent", "consequent", "support", "confidence", (F.col("confidence") / F.col("usual")).alias("lift")))
 
 
 def month_trend(q: DataFrame) -> DataFrame:

@@ -58,6 +58,21 @@ def test_hot_key_results(spark):
     assert {r.Company: r["count"] for r in fixed} == {"Norvell": 3000}
 
 
+def test_ranks_of_a_group_that_spans_partitions(spark):
+    # Made-up prices: one company with thousands of them, next to small ones.
+    draw = random.Random(3)
+    rows = [(i, "Wide" if i % 2 else f"C{i % 5}", draw.randint(1, 9000) / 4) for i in range(12000)]
+    df = spark.createDataFrame(rows, "laptop_id long, company string, price double")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranked = {r.laptop_id: r.price_rank for r in reports.price_rank(df).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    pdf = pd.DataFrame(rows, columns=["laptop_id", "company", "price"])
+    expected = pdf.groupby("company")["price"].rank(method="min", ascending=False).astype(int)
+    assert ranked == dict(zip(pdf.laptop_id, expected))
+
+
 def test_rows_without_a_group_are_kept(spark):
     df = spark.createDataFrame([("A", 1.0), (None, 3.0), (None, 5.0)], "company string, price double")
     averages = reports.with_group_average(df, "company", "price", "mean").collect()

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import itertools
+import random
 from collections import Counter
 
+import pytest
+
 from catalogkit.functions.tags import tag_list
 from catalogkit.operators import topics
 from catalogkit.plans.topics import posts_ingest
@@ -30,6 +33,35 @@ def test_itemsets_and_rules_match_brute_force(spark):
     assert rules[(("a",), "b")][0] == 2 / 3
 
 
+def test_itemsets_of_many_tasks(spark):
+    # Made-up baskets: one item on a third of them, sets of up to six items, and many empty ones.
+    draw = random.Random(5)
+    baskets = [sorted(set(draw.choices("abcdefgh", [1, 2, 3, 4, 5, 6, 7, 8], k=draw.randint(0, 6))) | ({"hot"} if i % 3 == 0 else set()))
+               for i in range(2000)]
+    df = spark.createDataFrame([(draw.sample(b, len(b)),) for b in baskets], "items array<string>")
+    counts = Counter(s for b in baskets for k in range(1, len(b) + 1) for s in itertools.combinations(b, k))
+    for pairs_per_task in (100, 1000, 1_000_000):
+        found = topics.frequent_sets(df, 0.05, pairs_per_task).collect()
+        assert {tuple(r["items"]): r.basket_count for r in found} == {s: c for s, c in counts.items() if c >= 0.05 * 2000}
+        assert len(found) == len({tuple(r["items"]) for r in found})
+    rules = {(*r.antecedent, "->", r.consequent): (r.support, r.confidence, r.lift) for r in topics.association_rules(df, 0.05, 0.3).collect()}
+    expected = {}
+    for items, n in counts.items():
+        for c in items if len(items) > 1 and n >= 0.05 * 2000 else ():
+            given = tuple(i for i in items if i != c)
+            if n / counts[given] >= 0.3:
+                expected[(*given, "->", c)] = (n / 2000, n / counts[given], n / counts[given] / (counts[(c,)] / 2000))
+    assert rules.keys() == expected.keys()
+    assert all(rules[r] == pytest.approx(expected[r]) for r in rules)
+
+
+def test_no_baskets_have_no_itemsets(spark):
+    for rows in ([], [([],), ([],)]):
+        df = spark.createDataFrame(rows, "items array<string>")
+        assert topics.frequent_sets(df).collect() == []
+        assert topics.association_rules(df).collect() == []
+
+
 def test_posts_are_taken_in_once(spark, tmp_path):
     # Made-up posts: one extracted twice, one changed between two extractions.
     def post(post_id, tags, title):
