@@ -79,7 +79,8 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     absence; a null conv_id is a conversation of its own; null turns come first.
     Extra columns of both tables are ignored, whatever their names.
     """
-    messages = messages.select(F.coalesce(F.col("conv_id").cast("string"), F.lit("")).alias("conv_id"), F.col("conv_id").alias("given_id"),
+    # No id is told from an empty one by the sign that only given ids begin with.
+    messages = messages.select(F.coalesce(F.concat(F.lit("="), F.col("conv_id").cast("string")), F.lit("")).alias("conv_id"), F.col("conv_id").alias("given_id"),
                                F.coalesce("turn", F.lit(-1)).cast("long").alias("turn"), "role", "text", "tool_calls", "tool_call_id")
     specs = (tools.where("tool is not null").groupBy("tool")
              .agg(F.collect_set(F.struct("parameter", "type", F.coalesce("required", F.lit(False)).alias("required"))).alias("parameters")))
