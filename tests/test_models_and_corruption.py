@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from catalogkit.operators import corruption
 from catalogkit.plans import etl, models
-from catalogkit.sources.tables import POSTS_SCHEMA
+from catalogkit.sources.tables import INVENTORY_SCHEMA, POSTS_SCHEMA
 
 
 def test_typo_share_and_edit_kind(spark):
@@ -38,6 +39,38 @@ def test_dirty_catalog_laws(spark, data_root):
     assert copies.where(~F.col("Ram").rlike("^[0-9]+GB$") & F.col("Ram").isNotNull()).count() == 0
 
 
+def test_dirty_catalog_is_stored_once_and_compressed(spark, tmp_path):
+    # Made-up laptops; one has an empty and a missing text.
+    rows = [(str(1000 + i), "Norvell", "" if i == 7 else f"Nor {i}, 15\"", "Notebook", "15.6", "Full HD 1920x1080", "Arcon M3 2.4GHz", "8GB",
+             None if i == 7 else "256GB SSD", "Arcon Vista 620", "Fenestra 10", "1.86kg", 500 + i, i) for i in range(300)]
+    spark.createDataFrame(rows, INVENTORY_SCHEMA).write.parquet(f"{tmp_path}/inventory.parquet")
+    shared = Path(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()).as_posix().removeprefix("file:")
+
+    def stored() -> int:
+        return sum(f.stat().st_size for folder in (shared, f"{tmp_path}/out") for f in Path(folder).rglob("part-*"))
+
+    before = stored()
+    dirty = etl.dirty_catalog_build(spark, str(tmp_path), out_dir=f"{tmp_path}/out")
+    assert dirty.count() == 101 * 300
+    # Plain CSV takes some 140 bytes a row.
+    assert stored() - before < 35 * 101 * 300
+    source = etl.clean_source_catalog(spark.read.parquet(f"{tmp_path}/inventory.parquet"))
+    assert corruption.rows_preserved(source, dirty, ignore=["Company"])
+
+
+def test_repeated_keys_are_found(spark):
+    def unique(keys, step):
+        return corruption.keys_unique(spark.createDataFrame([(k,) for k in keys], "k long").repartition(3), "k", step)
+
+    copies = [k + i * 11 for k in (-3, 0, 4, 10) for i in range(200)]
+    distinct = sorted(set(copies))
+    for step in (1, 7, 11, 10**12):
+        assert unique([*distinct, None, -2**62, 2**62], step)
+        assert not unique([*distinct, distinct[150]], step)
+        assert not unique([*distinct, -3], step)
+        assert not unique([*distinct, None, None], step)
+
+
 def test_price_model_beats_the_mean(spark, data_root):
     out = models.price_regression_model(spark, f"{data_root}/sf0.01")
     held = out.where("held_out")
