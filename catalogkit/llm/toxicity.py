@@ -46,8 +46,13 @@ WORD_BEGINNINGS = range(4, 8)
 ORDINARY_TEXTS = 2
 # How many standard errors a word's log odds must be above zero, and are lowered by.
 CAUTION = 2.0
-# Words whose reading one process remembers.
-REMEMBERED = 400_000
+# Words whose reading one process remembers. Most different words never come back,
+# so only those met in a second text are remembered.
+REMEMBERED = 100_000
+# Marks of the words that were met, by hash.
+MARKS = 1 << 22
+# Words whose weight one process remembers.
+WEIGHTS = 100_000
 
 # Letters are symbols 1 to 26, other alphabets' letters 27, all else 0.
 SYMBOLS = 28
@@ -148,6 +153,7 @@ class Reader:
 
     def __init__(self, letters: np.ndarray, lexicon: dict[str, float] | None = None):
         self.model = letters.tolist()
+        self.met = bytearray(MARKS)
         self.known: dict[str, tuple[str, ...]] = {}
         self.lexicon = lexicon
         self.weights = WordWeights(lexicon or {})
@@ -190,16 +196,23 @@ class Reader:
         for token in tokens:
             words = self.known.get(token)
             if words is None:
-                if len(self.known) > REMEMBERED:
-                    self.known.clear()
-                    self.weights.clear()
-                words = self.known[token] = self.read(token)
+                words = self.read(token)
+                mark = hash(token) % MARKS
+                if self.met[mark]:
+                    if len(self.known) > REMEMBERED:
+                        self.known.clear()
+                        self.met = bytearray(MARKS)
+                    self.known[token] = words
+                else:
+                    self.met[mark] = 1
             found.update(words)
         return found
 
     def evidence(self, text: str) -> tuple[float, float, float]:
         """The sum and the largest of the words' weights, and the log of the number of words."""
         weights = [*map(self.weights.__getitem__, self.words(text))]
+        if len(self.weights) > WEIGHTS:
+            self.weights.clear()
         return sum(weights), max(weights, default=0.0), log(1 + len(weights))
 
 

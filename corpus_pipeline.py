@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogkit.llm import exact_dedup, packing, secrets, simhash, toxicity
-from catalogkit.llm.corpus import table, unused_name
+from catalogkit.llm.corpus import send_small_batches, table, unused_name
 from catalogkit.llm.fragments import tokenizer_text
 from catalogkit.operators.common import materialize
 
@@ -39,6 +39,7 @@ def without(rows: DataFrame, dropped: DataFrame, number: str) -> DataFrame:
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops the documents that the toxicity classifier rejects."""
+    send_small_batches(spark)
     model = toxicity.fit_on_tables(docs, table(spark, sf_dir, "labels"))
     return docs.where(toxicity.toxicity_score(F.col("text"), model) < toxicity.THRESHOLD)
 
@@ -52,6 +53,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near copies, the one with the smallest id."""
+    send_small_batches(spark)
     rows, number = numbered(docs)
     groups = simhash.near_duplicates(rows.select(number, "text"), number).select(number, "component_id").transform(materialize, "near_copies")
     # Documents without an id come last.
@@ -69,6 +71,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Places every document's tokens in training sequences."""
+    send_small_batches(spark)
     return packing.pack_documents(docs, tokenizer_text("word_bpe_49k.json"))
 
 

@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -239,3 +240,35 @@ def test_pipeline_tells_rows_apart_that_share_or_lack_an_id(spark, tmp_path):
     # Without exact dedup before it, this stage drops exact copies as well.
     left = [(5, "apples"), (5, "pears"), (7, "plums"), (None, "figs"), (3, "dates"), (2, near), (2, "quinces")]
     assert sorted_rows(corpus_pipeline.remove_near_copies(spark, docs, str(tmp_path))) == sorted(left, key=str)
+
+
+def test_words_that_never_come_back_take_no_memory():
+    # Made-up words: two in every text, the rest in one.
+    reader = toxicity.Reader(np.log(np.full((28, 28, 28), 1 / 28)), {"gemein$": 2.0})
+    for i in range(100):
+        text = " ".join(f"rare{chr(97 + n % 26)}{i * 100 + n}" for n in range(100))
+        assert reader.evidence(f"{text} gemein common")[1] == 2.0
+    assert {"gemein", "common"} <= set(reader.known)
+    assert len(reader.known) < 200
+
+
+def test_pipeline_sends_long_texts_in_small_batches(spark, tmp_path):
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    docs = spark.range(0, 3000, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("long text "), 1000).alias("text"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["bytes"])
+
+    try:
+        for stage in (corpus_pipeline.remove_near_copies, corpus_pipeline.pack):
+            spark.conf.unset(limit)
+            stage(spark, docs.limit(10), str(tmp_path))
+            found = [r["bytes"] for r in docs.mapInArrow(sizes, "bytes long").collect()]
+            assert sum(found) > 30_000_000 and max(found) < 5_000_000
+        # A limit that the session already has stays.
+        spark.conf.set(limit, "1000000")
+        corpus_pipeline.pack(spark, docs.limit(10), str(tmp_path))
+        assert spark.conf.get(limit) == "1000000"
+    finally:
+        spark.conf.unset(limit)
